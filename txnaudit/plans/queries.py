@@ -227,3 +227,158 @@ def alert_report_html(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_time() -> datetime:
     return datetime.now(timezone.utc)
+
+
+# ------------------------------------------------------------------ reports
+
+from txnaudit.operators import reports as RP
+from txnaudit.operators import reviews as RV
+from txnaudit.operators import sketches as SK
+
+
+def exceptions_by_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exceptions and flagged spend per vendor and rule over all days."""
+    return RP.exceptions_by_vendor(Inputs(spark, tables_dir).exceptions())
+
+
+def exceptions_by_cost_center(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exceptions per cost center and severity, with the department."""
+    inp = Inputs(spark, tables_dir)
+    return RP.exceptions_by_cost_center(inp.exceptions(carry=("cost_center",)), inp.cost_centers)
+
+
+def top_vendors_by_exceptions(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Per day, the vendors with most exceptions, top k."""
+    return RP.top_vendors(Inputs(spark, tables_dir).exceptions(), k)
+
+
+def rule_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often two built-in controls fire on the same typed row."""
+    inp = Inputs(spark, tables_dir)
+    return RP.rule_overlap(R.flag_rows(inp.typed, R.builtin_rules(DEFAULT_THRESHOLD), inp.vendors,
+                                       inp.cost_centers))
+
+
+def exception_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exceptions over all groupings of rule and source system."""
+    return RP.exception_cube(Inputs(spark, tables_dir).exceptions(carry=("source_system",)))
+
+
+def source_system_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exception rates of the source systems per day."""
+    inp = Inputs(spark, tables_dir)
+    return RP.source_system_quality(R.flag_rows(inp.typed, R.builtin_rules(DEFAULT_THRESHOLD),
+                                                inp.vendors, inp.cost_centers))
+
+
+def weekly_rule_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per week with one exception count per built-in control."""
+    inp = Inputs(spark, tables_dir)
+    return RP.weekly_rule_pivot(inp.typed, inp.exceptions())
+
+
+def flagged_rate_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing seven-day flagged rate per summary day."""
+    return RP.flagged_rate_trend(Inputs(spark, tables_dir).summary())
+
+
+def pending_high_value_backlog(spark: SparkSession, tables_dir: str,
+                               threshold=DEFAULT_THRESHOLD) -> DataFrame:
+    """High-value rows lacking an exact APPROVED status, per vendor."""
+    return RP.pending_high_value_backlog(Inputs(spark, tables_dir).typed, threshold)
+
+
+def spend_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend by cost center and account with subtotals and a grand total."""
+    return RP.spend_rollup(Inputs(spark, tables_dir).typed)
+
+
+def late_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, rows posted before or after they arrived."""
+    return RP.late_postings(Inputs(spark, tables_dir).typed)
+
+
+def unknown_vendor_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend per vendor code absent from the vendor master."""
+    inp = Inputs(spark, tables_dir)
+    return RP.unknown_vendor_spend(inp.typed, inp.vendors)
+
+
+def inactive_vendor_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend on vendors the master marks inactive."""
+    inp = Inputs(spark, tables_dir)
+    return RP.inactive_vendor_spend(inp.typed, inp.vendors)
+
+
+def split_purchase_candidates(spark: SparkSession, tables_dir: str,
+                              threshold=DEFAULT_THRESHOLD) -> DataFrame:
+    """Vendors whose same-day parts stay under the threshold but reach it together."""
+    return RP.split_purchase_candidates(Inputs(spark, tables_dir).typed, threshold)
+
+
+def cross_day_duplicate_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendor and invoice pairs billed on more than one day."""
+    return RP.cross_day_duplicates(Inputs(spark, tables_dir).typed)
+
+
+def vendor_daily_spend_running(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily spend per vendor with its running total."""
+    return RP.vendor_daily_spend_running(Inputs(spark, tables_dir).typed)
+
+
+def benford_first_digit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leading-digit distribution per source system against Benford's law."""
+    return RP.benford_first_digit(Inputs(spark, tables_dir).typed)
+
+
+def near_duplicate_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Same-day invoices matching only after ignoring case, spaces and dashes."""
+    return RP.near_duplicate_invoices(Inputs(spark, tables_dir).typed)
+
+
+def normalization_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Present raw values that silently type to NULL, per stamp and field."""
+    return RP.normalization_failures(Inputs(spark, tables_dir).raw)
+
+
+def raw_repeated_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw stamps loaded more than once, with the extra copies."""
+    return RP.raw_repeated_loads(Inputs(spark, tables_dir).raw)
+
+
+def reused_transaction_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids carried by raw rows that differ from each other."""
+    return RP.reused_transaction_ids(Inputs(spark, tables_dir).raw)
+
+
+def master_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Master codes stored more than once, and whether the copies disagree."""
+    inp = Inputs(spark, tables_dir)
+    return RP.master_key_conflicts(inp.vendors, inp.cost_centers)
+
+
+def review_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per control: exceptions decided, confirmed and dismissed by reviewers."""
+    inp = Inputs(spark, tables_dir)
+    return RV.review_coverage(inp.exceptions(), inp.reviews)
+
+
+def rule_precision_from_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confirmed share of decided pairs per rule and month."""
+    return RV.rule_precision(Inputs(spark, tables_dir).reviews)
+
+
+def approx_distinct_vendors_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct vendors per day (within 5%)."""
+    return SK.approx_distinct_vendors_daily(Inputs(spark, tables_dir).typed)
+
+
+def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated median, p90 and p99 of positive amounts per cost center."""
+    return SK.approx_amount_quantiles(Inputs(spark, tables_dir).typed)
+
+
+def heavy_hitter_invoices(spark: SparkSession, tables_dir: str,
+                          support: float = 0.001) -> DataFrame:
+    """Invoice numbers held by an unusually large share of all rows."""
+    return SK.heavy_hitters(Inputs(spark, tables_dir).typed, "invoice_id", support)

@@ -56,35 +56,38 @@ EXCEPTIONS_CTE = """dup_pairs AS (
 exceptions AS (
   SELECT ingested_date AS run_date, transaction_id, 'REQUIRED_FIELDS' AS rule_name,
          'MEDIUM' AS severity, 'Missing one or more required fields' AS description,
-         amount, vendor_id, invoice_id
+         amount, vendor_id, invoice_id, cost_center, source_system
   FROM typed
   WHERE transaction_id IS NULL OR vendor_id IS NULL OR amount IS NULL OR invoice_id IS NULL
      OR cost_center IS NULL
   UNION ALL
   SELECT ingested_date, transaction_id, 'POSITIVE_AMOUNT', 'HIGH', 'Amount must be positive',
-         amount, vendor_id, invoice_id
+         amount, vendor_id, invoice_id, cost_center, source_system
   FROM typed WHERE amount <= 0
   UNION ALL
   SELECT t.ingested_date, t.transaction_id, 'DUPLICATE_INVOICE', 'HIGH',
-         'Duplicate invoice_id for same vendor detected', t.amount, t.vendor_id, t.invoice_id
+         'Duplicate invoice_id for same vendor detected', t.amount, t.vendor_id, t.invoice_id,
+         t.cost_center, t.source_system
   FROM typed t JOIN dup_pairs d
     ON t.ingested_date = d.ingested_date AND t.vendor_id = d.vendor_id
    AND t.invoice_id = d.invoice_id
   UNION ALL
   SELECT ingested_date, transaction_id, 'VALID_VENDOR', 'MEDIUM',
-         'Vendor does not exist in vendor master list', amount, vendor_id, invoice_id
+         'Vendor does not exist in vendor master list', amount, vendor_id, invoice_id,
+         cost_center, source_system
   FROM typed t
   WHERE vendor_id IS NOT NULL
     AND NOT EXISTS (SELECT 1 FROM vendor_master m WHERE m.vendor_id = t.vendor_id)
   UNION ALL
   SELECT ingested_date, transaction_id, 'VALID_COST_CENTER', 'MEDIUM',
-         'Cost center not recognized', amount, vendor_id, invoice_id
+         'Cost center not recognized', amount, vendor_id, invoice_id, cost_center, source_system
   FROM typed t
   WHERE cost_center IS NOT NULL
     AND NOT EXISTS (SELECT 1 FROM cost_center_master m WHERE m.cost_center = t.cost_center)
   UNION ALL
   SELECT ingested_date, transaction_id, 'APPROVAL_REQUIRED', 'HIGH',
-         'High-value transaction is not approved', amount, vendor_id, invoice_id
+         'High-value transaction is not approved', amount, vendor_id, invoice_id,
+         cost_center, source_system
   FROM typed WHERE amount >= CAST(5000 AS DECIMAL(38,9)) AND approval_status <> 'APPROVED'
 )"""
 
@@ -184,3 +187,233 @@ ISSUE_DIGEST = (_ALERT + """SELECT g.run_date,
 FROM gate g LEFT JOIN ranked r ON g.run_date = r.run_date
 WHERE g.alert
 GROUP BY g.run_date""")
+
+
+# ------------------------------------------------------------------ reports
+
+EXCEPTIONS_BY_VENDOR = (_EXC + """SELECT vendor_id, rule_name, count(*) AS exception_rows,
+       count(DISTINCT transaction_id) AS flagged, CAST(sum(amount) AS DECIMAL(38,9)) AS amount_total
+FROM exceptions GROUP BY vendor_id, rule_name""")
+
+EXCEPTIONS_BY_COST_CENTER = (_EXC + """SELECT e.cost_center, e.severity,
+       (SELECT min(m.department) FROM cost_center_master m
+         WHERE m.cost_center = e.cost_center) AS department,
+       count(*) AS exception_rows, count(DISTINCT transaction_id) AS flagged
+FROM exceptions e GROUP BY e.cost_center, e.severity""")
+
+TOP_VENDORS_BY_EXCEPTIONS = (_EXC + """SELECT run_date, rank, vendor_id, exception_rows, flagged FROM (
+  SELECT run_date, vendor_id, count(*) AS exception_rows,
+         count(DISTINCT transaction_id) AS flagged,
+         CAST(row_number() OVER (PARTITION BY run_date ORDER BY count(*) DESC, vendor_id)
+              AS INTEGER) AS rank
+  FROM exceptions WHERE vendor_id IS NOT NULL GROUP BY run_date, vendor_id) v
+WHERE rank <= 5""")
+
+_FLAGS_CTE = """flags AS (
+  SELECT t.*,
+    (transaction_id IS NULL OR vendor_id IS NULL OR amount IS NULL OR invoice_id IS NULL
+      OR cost_center IS NULL) AS f_required_fields,
+    coalesce(amount <= 0, false) AS f_positive_amount,
+    EXISTS (SELECT 1 FROM dup_pairs d WHERE d.ingested_date = t.ingested_date
+            AND d.vendor_id = t.vendor_id AND d.invoice_id = t.invoice_id) AS f_duplicate_invoice,
+    (vendor_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM vendor_master m
+       WHERE m.vendor_id = t.vendor_id)) AS f_valid_vendor,
+    (cost_center IS NOT NULL AND NOT EXISTS (SELECT 1 FROM cost_center_master m
+       WHERE m.cost_center = t.cost_center)) AS f_valid_cost_center,
+    coalesce(amount >= CAST(5000 AS DECIMAL(38,9)) AND approval_status <> 'APPROVED', false)
+      AS f_approval_required
+  FROM typed t
+)"""
+
+_RULES = ["REQUIRED_FIELDS", "POSITIVE_AMOUNT", "DUPLICATE_INVOICE", "VALID_VENDOR",
+          "VALID_COST_CENTER", "APPROVAL_REQUIRED"]
+_PAIRS = sorted((min(a, b), max(a, b)) for i, a in enumerate(_RULES) for b in _RULES[i + 1:])
+
+RULE_OVERLAP = (_EXC.rstrip("\n") + ",\n" + _FLAGS_CTE + "\nSELECT * FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS rule_a, '{b}' AS rule_b, count(*) FILTER (WHERE f_{a.lower()} AND "
+    f"f_{b.lower()}) AS rows FROM flags" for a, b in _PAIRS) + "\n) p WHERE rows > 0")
+
+EXCEPTION_CUBE = (_EXC + """SELECT rule_name, source_system, grouping(rule_name) = 0 AS by_rule,
+       grouping(source_system) = 0 AS by_source, count(*) AS exception_rows,
+       count(DISTINCT transaction_id) AS flagged
+FROM exceptions GROUP BY CUBE (rule_name, source_system)""")
+
+SOURCE_SYSTEM_QUALITY = (_EXC + """SELECT t.ingested_date, t.source_system, t.total,
+       CAST(coalesce(e.exception_rows, 0) AS BIGINT) AS exception_rows,
+       CAST(coalesce(e.flagged, 0) AS BIGINT) AS flagged,
+       CAST(coalesce(e.flagged, 0) AS DOUBLE) / t.total * 100 AS flagged_percent
+FROM (SELECT ingested_date, source_system, count(*) AS total FROM typed
+      GROUP BY ingested_date, source_system) t
+LEFT JOIN (SELECT run_date, source_system, count(*) AS exception_rows,
+                  count(DISTINCT transaction_id) AS flagged
+           FROM exceptions GROUP BY run_date, source_system) e
+  ON t.ingested_date = e.run_date AND t.source_system IS NOT DISTINCT FROM e.source_system""")
+
+WEEKLY_RULE_PIVOT = (_EXC + """SELECT w.week_start, w.total,
+""" + ",\n".join(
+    f"  CAST(coalesce((SELECT count(*) FROM exceptions e WHERE e.rule_name = '{r}' AND "
+    f"CAST(date_trunc('week', e.run_date) AS DATE) = w.week_start), 0) AS BIGINT) AS {r.lower()}"
+    for r in _RULES) + """
+FROM (SELECT CAST(date_trunc('week', ingested_date) AS DATE) AS week_start, count(*) AS total
+      FROM typed GROUP BY 1) w""")
+
+FLAGGED_RATE_TREND = (_SUM + """SELECT s.run_date, CAST(count(*) AS INTEGER) AS days_7d,
+       CAST(sum(p.total_transactions) AS BIGINT) AS total_7d,
+       CAST(sum(p.flagged_transactions) AS BIGINT) AS flagged_7d,
+       CAST(sum(p.flagged_transactions) AS DOUBLE) / sum(p.total_transactions) * 100 AS percent_7d
+FROM summary s JOIN summary p ON p.run_date BETWEEN s.run_date - 6 AND s.run_date
+GROUP BY s.run_date""")
+
+PENDING_HIGH_VALUE_BACKLOG = ("WITH " + TYPED_CTE + """
+SELECT vendor_id, count(*) AS rows, CAST(sum(amount) AS DECIMAL(38,9)) AS amount_total,
+       count(*) FILTER (WHERE approval_status IS NULL) AS null_status,
+       min(posting_date) AS oldest_posting, max(ingested_date) AS last_day
+FROM typed
+WHERE amount >= CAST(5000 AS DECIMAL(38,9))
+  AND (approval_status IS NULL OR approval_status <> 'APPROVED')
+GROUP BY vendor_id""")
+
+SPEND_ROLLUP = ("WITH " + TYPED_CTE + """
+SELECT CASE grouping(cost_center, gl_account) WHEN 0 THEN 'detail' WHEN 1 THEN 'cost_center'
+            ELSE 'total' END AS level,
+       cost_center, gl_account, count(*) AS rows,
+       CAST(sum(amount) AS DECIMAL(38,9)) AS amount_total
+FROM typed GROUP BY ROLLUP (cost_center, gl_account)""")
+
+LATE_POSTINGS = ("WITH " + TYPED_CTE + """
+SELECT ingested_date, count(*) AS total,
+       count(*) FILTER (WHERE posting_date < ingested_date) AS late,
+       count(*) FILTER (WHERE ingested_date - posting_date > 30) AS late_over_30,
+       CAST(max(ingested_date - posting_date) FILTER (WHERE posting_date < ingested_date)
+            AS INTEGER) AS max_lag_days,
+       count(*) FILTER (WHERE posting_date > ingested_date) AS ahead,
+       count(*) FILTER (WHERE posting_date IS NULL) AS unparsed
+FROM typed GROUP BY ingested_date""")
+
+UNKNOWN_VENDOR_SPEND = ("WITH " + TYPED_CTE + """
+SELECT vendor_id, count(*) AS rows, CAST(sum(amount) AS DECIMAL(38,9)) AS amount_total,
+       count(DISTINCT ingested_date) AS days, min(ingested_date) AS first_day,
+       max(ingested_date) AS last_day
+FROM typed t
+WHERE vendor_id IS NOT NULL
+  AND vendor_id NOT IN (SELECT vendor_id FROM vendor_master WHERE vendor_id IS NOT NULL)
+GROUP BY vendor_id""")
+
+INACTIVE_VENDOR_SPEND = ("WITH " + TYPED_CTE + """
+SELECT vendor_id, count(*) AS rows, CAST(sum(amount) AS DECIMAL(38,9)) AS amount_total,
+       min(ingested_date) AS first_day, max(ingested_date) AS last_day
+FROM typed
+WHERE vendor_id IN (SELECT vendor_id FROM vendor_master WHERE status = 'INACTIVE')
+  AND vendor_id NOT IN (SELECT vendor_id FROM vendor_master
+                        WHERE status = 'ACTIVE' AND vendor_id IS NOT NULL)
+GROUP BY vendor_id""")
+
+SPLIT_PURCHASE_CANDIDATES = ("WITH " + TYPED_CTE + """
+SELECT ingested_date AS run_date, vendor_id, count(*) AS parts,
+       CAST(sum(amount) AS DECIMAL(38,9)) AS amount_total, max(amount) AS max_amount
+FROM typed
+WHERE vendor_id IS NOT NULL AND amount > 0 AND amount < CAST(5000 AS DECIMAL(38,9))
+GROUP BY ingested_date, vendor_id
+HAVING count(*) >= 2 AND sum(amount) >= 5000""")
+
+CROSS_DAY_DUPLICATE_INVOICES = ("WITH " + TYPED_CTE + """
+SELECT vendor_id, invoice_id, count(DISTINCT ingested_date) AS days, count(*) AS rows,
+       min(ingested_date) AS first_day, max(ingested_date) AS last_day,
+       CAST(sum(amount) AS DECIMAL(38,9)) AS amount_total
+FROM typed WHERE vendor_id IS NOT NULL AND invoice_id IS NOT NULL
+GROUP BY vendor_id, invoice_id HAVING count(DISTINCT ingested_date) >= 2""")
+
+VENDOR_DAILY_SPEND_RUNNING = ("WITH " + TYPED_CTE + """
+SELECT vendor_id, run_date, day_rows, day_amount,
+       CAST(sum(day_amount) OVER (PARTITION BY vendor_id ORDER BY run_date) AS DECIMAL(38,9))
+         AS running_amount
+FROM (SELECT vendor_id, ingested_date AS run_date, count(*) AS day_rows,
+             CAST(coalesce(sum(amount), 0) AS DECIMAL(38,9)) AS day_amount
+      FROM typed WHERE vendor_id IS NOT NULL GROUP BY vendor_id, ingested_date) d""")
+
+BENFORD_FIRST_DIGIT = ("WITH " + TYPED_CTE + """,
+d AS (SELECT source_system,
+             CAST(regexp_extract(CAST(abs(amount) AS VARCHAR), '([1-9])', 1) AS INTEGER) AS digit
+      FROM typed WHERE amount IS NOT NULL AND amount <> 0),
+g AS (SELECT DISTINCT source_system FROM d),
+c AS (SELECT g.source_system, x.digit,
+             (SELECT count(*) FROM d WHERE d.source_system IS NOT DISTINCT FROM g.source_system
+                AND d.digit = x.digit) AS rows
+      FROM g, range(1, 10) x(digit))
+SELECT source_system, CAST(digit AS INTEGER) AS digit, rows,
+       CAST(rows AS DOUBLE) / sum(rows) OVER (PARTITION BY source_system) AS share,
+       log10(1 + 1.0 / digit) AS expected
+FROM c""")
+
+NEAR_DUPLICATE_INVOICES = ("WITH " + TYPED_CTE + """
+SELECT ingested_date AS run_date,
+       upper(regexp_replace(vendor_id, '[\\s-]', '', 'g')) AS vendor_key,
+       upper(regexp_replace(invoice_id, '[\\s-]', '', 'g')) AS invoice_key,
+       count(*) AS rows, count(DISTINCT (vendor_id, invoice_id)) AS spellings
+FROM typed WHERE vendor_id IS NOT NULL AND invoice_id IS NOT NULL
+GROUP BY 1, 2, 3 HAVING count(*) > 1 AND count(DISTINCT (vendor_id, invoice_id)) >= 2""")
+
+NORMALIZATION_FAILURES = f"""SELECT ingested_date, field, failures FROM (
+  SELECT ingested_date,
+    count(*) FILTER (WHERE posting_date IS NOT NULL AND ({_date_sql('posting_date')}) IS NULL) AS posting_date,
+    count(*) FILTER (WHERE amount IS NOT NULL
+                     AND TRY_CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,9)) IS NULL) AS amount,
+    count(*) FILTER (WHERE created_at IS NOT NULL AND ({_ts_sql('created_at')}) IS NULL) AS created_at,
+    count(*) FILTER (WHERE ingested_date IS NOT NULL AND ({_date_sql('ingested_date')}) IS NULL)
+      AS ingested_date_failures
+  FROM raw_transactions GROUP BY ingested_date
+) UNPIVOT (failures FOR field IN (posting_date, amount, created_at,
+                                  ingested_date_failures AS 'ingested_date'))
+WHERE failures > 0"""
+
+_COPIES = """copies AS (
+  SELECT transaction_id, posting_date, vendor_id, amount, currency, cost_center, gl_account,
+         invoice_id, approval_status, source_system, created_at, ingested_date, count(*) AS n
+  FROM raw_transactions
+  GROUP BY ALL
+)"""
+
+RAW_REPEATED_LOADS = ("WITH " + _COPIES + """
+SELECT ingested_date, CAST(sum(n) AS BIGINT) AS total_rows, count(*) AS distinct_rows,
+       CAST(sum(n) - count(*) AS BIGINT) AS extra_copies
+FROM copies GROUP BY ingested_date HAVING sum(n) > count(*)""")
+
+REUSED_TRANSACTION_IDS = ("WITH " + _COPIES + """
+SELECT transaction_id, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_rows,
+       count(DISTINCT ingested_date) AS days
+FROM copies WHERE transaction_id IS NOT NULL
+GROUP BY transaction_id HAVING count(*) >= 2""")
+
+MASTER_KEY_CONFLICTS = """WITH entries AS (
+  SELECT 'VENDOR' AS kind, vendor_id AS code, vendor_name AS name, status FROM vendor_master
+  UNION ALL
+  SELECT 'COST_CENTER', cost_center, department, status FROM cost_center_master
+)
+SELECT kind, code, count(*) AS rows, count(DISTINCT (name, status)) AS versions,
+       count(DISTINCT (name, status)) > 1 AS conflicting
+FROM entries WHERE code IS NOT NULL GROUP BY kind, code HAVING count(*) > 1"""
+
+_DECISIONS = """decisions AS (
+  SELECT transaction_id, rule_name, decision, reviewed_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY transaction_id, rule_name
+                                 ORDER BY reviewed_at DESC NULLS LAST, review_id DESC) AS rn
+    FROM exception_reviews WHERE decision IS NOT NULL) r
+  WHERE rn = 1
+)"""
+
+REVIEW_COVERAGE = (_EXC.rstrip("\n") + ",\n" + _DECISIONS + """
+SELECT e.rule_name, count(*) AS exception_rows,
+       count(*) FILTER (WHERE d.decision IS NOT NULL) AS decided,
+       count(*) FILTER (WHERE d.decision = 'CONFIRMED') AS confirmed,
+       count(*) FILTER (WHERE d.decision = 'DISMISSED') AS dismissed
+FROM exceptions e LEFT JOIN decisions d
+  ON e.transaction_id = d.transaction_id AND e.rule_name = d.rule_name
+GROUP BY e.rule_name""")
+
+RULE_PRECISION_FROM_REVIEWS = ("WITH " + _DECISIONS + """
+SELECT rule_name,
+       CAST(date_trunc('month', CAST(timezone('UTC', reviewed_at) AS DATE)) AS DATE) AS month,
+       count(*) FILTER (WHERE decision = 'CONFIRMED') AS confirmed,
+       count(*) FILTER (WHERE decision = 'DISMISSED') AS dismissed,
+       CAST(count(*) FILTER (WHERE decision = 'CONFIRMED') AS DOUBLE) / count(*) AS precision
+FROM decisions GROUP BY 1, 2""")
