@@ -31,36 +31,39 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _iso_date_text(c: Column, pattern: str) -> Column:
-    year = F.regexp_extract(c, pattern, 1)
-    month = F.lpad(F.regexp_extract(c, pattern, 2), 2, "0")
-    day = F.lpad(F.regexp_extract(c, pattern, 3), 2, "0")
-    return F.concat(year, F.lit("-"), month, F.lit("-"), day)
+# White space that a valid value may carry around it (the characters \s matches).
+_SPACE = " \t\n\r\f\u000b"
+
+
+def _trimmed(c: Column) -> Column:
+    return F.btrim(c, F.lit(_SPACE))
 
 
 def safe_date(c: Column | str) -> Column:
-    """Text -> DATE, or NULL unless it is a real year-month-day date."""
+    """Text -> DATE, or NULL unless it is a real year-month-day date.
+
+    One validating regular expression, then a lenient-width pattern parse
+    (one or two digit month and day) that rejects impossible days.
+    """
     c = _col(c)
-    return F.when(c.rlike(DATE_PATTERN),
-                  F.try_to_date(_iso_date_text(c, DATE_PATTERN), "yyyy-MM-dd"))
+    return F.when(c.rlike(DATE_PATTERN), F.try_to_date(_trimmed(c), "yyyy-M-d"))
 
 
 def safe_timestamp(c: Column | str) -> Column:
-    """Text -> TIMESTAMP, or NULL. A value without a zone is read as UTC."""
+    """Text -> TIMESTAMP, or NULL. A value without a zone is read as UTC.
+
+    The shape is checked by one regular expression; the separator 'T' becomes
+    a space, a missing zone becomes 'Z', and one pattern with optional
+    sections parses the rest (1-6 fraction digits, optional offset).
+    """
     c = _col(c)
-    p = TIMESTAMP_PATTERN
-
-    def group(i: int, default: str) -> Column:
-        g = F.regexp_extract(c, p, i)
-        return F.when(g == "", F.lit(default)).otherwise(g)
-
-    fraction = F.rpad(F.regexp_extract(c, p, 7), 6, "0")
-    canonical = F.concat(
-        _iso_date_text(c, p), F.lit(" "),
-        group(4, "00"), F.lit(":"), group(5, "00"), F.lit(":"), group(6, "00"),
-        F.lit("."), fraction, group(8, "Z"))
-    return F.when(c.rlike(p),
-                  F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX")))
+    t = F.translate(_trimmed(c), "T", " ")
+    n = F.length(t)
+    has_zone = t.endswith("Z") | ((F.substring(t, -3, 1) == ":")
+                                  & F.substring(t, -6, 1).isin("+", "-") & (n > 10))
+    zoned = F.when(has_zone, t).otherwise(F.concat(t, F.lit("Z")))
+    return F.when(c.rlike(TIMESTAMP_PATTERN),
+                  F.try_to_timestamp(zoned, F.lit("yyyy-M-d[ HH:mm:ss[.SSSSSS]]XXX")))
 
 
 def safe_amount(c: Column | str) -> Column:

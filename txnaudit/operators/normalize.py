@@ -11,17 +11,26 @@ from txnaudit.functions.typing import date_literal, safe_amount, safe_date, safe
 from txnaudit.schemas import VALIDATED_COLUMNS
 
 
-def normalize(raw: DataFrame) -> DataFrame:
+def normalize(raw: DataFrame, cluster_by_day: bool = False) -> DataFrame:
     """Type every raw row.
 
     posting_date and created_at become DATE / TIMESTAMP or NULL when they do not
     parse; amount becomes DECIMAL(38,9) or NULL; the other eight text columns
     pass through untouched. ingested_date is the raw stamp parsed as a date, so
     an unpadded stamp joins its ISO day; rows whose stamp does not parse are
-    dropped. Repeated rows are kept. A pure projection plus one filter: no
-    shuffle, and the stamp filter is evaluated right after the scan.
+    dropped. Repeated rows are kept.
+
+    Without ``cluster_by_day`` this is a projection and a filter, no shuffle.
+    With it (for writes partitioned by day) the rows are rebalanced by day
+    right after the stamp is typed, and the remaining parsing runs after that
+    shuffle, spread over as many tasks as the rebalance produces however few
+    files the input has.
     """
-    typed = raw.select(
+    stamped = raw.withColumn("ingested_date", safe_date("ingested_date")).where(
+        F.col("ingested_date").isNotNull())
+    if cluster_by_day:
+        stamped = stamped.hint("rebalance", "ingested_date")
+    typed = stamped.select(
         F.col("transaction_id"),
         safe_date("posting_date").alias("posting_date"),
         F.col("vendor_id"),
@@ -33,9 +42,9 @@ def normalize(raw: DataFrame) -> DataFrame:
         F.col("approval_status"),
         F.col("source_system"),
         safe_timestamp("created_at").alias("created_at"),
-        safe_date("ingested_date").alias("ingested_date"),
+        F.col("ingested_date"),
     )
-    return typed.where(F.col("ingested_date").isNotNull()).select(*VALIDATED_COLUMNS)
+    return typed.select(*VALIDATED_COLUMNS)
 
 
 def for_dates(df: DataFrame, column: str, dates: Iterable) -> DataFrame:

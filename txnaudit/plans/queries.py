@@ -382,3 +382,93 @@ def heavy_hitter_invoices(spark: SparkSession, tables_dir: str,
                           support: float = 0.001) -> DataFrame:
     """Invoice numbers held by an unusually large share of all rows."""
     return SK.heavy_hitters(Inputs(spark, tables_dir).typed, "invoice_id", support)
+
+
+# ------------------------------------------------------------------ stored-table jobs
+
+from txnaudit.plans import pipelines as P
+from txnaudit.sources import csv_files
+
+
+def _warehouse_with_masters(spark: SparkSession, inp: Inputs, purpose: str) -> Warehouse:
+    wh = Warehouse(spark, new_work_dir(spark, purpose))
+    wh.ensure_tables()
+    P.load_masters(wh, inp.vendors, inp.cost_centers)
+    return wh
+
+
+def validate_run_dates(spark: SparkSession, tables_dir: str,
+                       run_dates=("2026-01-05", "2026-03-31", "2026-04-30"),
+                       threshold=DEFAULT_THRESHOLD) -> DataFrame:
+    """Validate the requested days: typed rows, built-in and user-defined
+    controls, exception log and one summary row per date (empty dates too)."""
+    inp = Inputs(spark, tables_dir)
+    wh = _warehouse_with_masters(spark, inp, "validate")
+    return P.run_validation(wh, inp.raw, wh.read("vendor_master"), wh.read("cost_center_master"),
+                            inp.control_rules, run_dates, threshold=threshold)
+
+
+def backfill_validation(spark: SparkSession, tables_dir: str,
+                        threshold=DEFAULT_THRESHOLD) -> DataFrame:
+    """Validate every ingestion day of the raw table in one job."""
+    inp = Inputs(spark, tables_dir)
+    wh = _warehouse_with_masters(spark, inp, "backfill")
+    return P.run_validation(wh, inp.raw, wh.read("vendor_master"), wh.read("cost_center_master"),
+                            inp.control_rules, None, threshold=threshold)
+
+
+def exception_log_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate all days twice with the exception log in append mode (the
+    log is never cleared) and summarize from the doubled log."""
+    inp = Inputs(spark, tables_dir)
+    wh = _warehouse_with_masters(spark, inp, "append-log")
+    for _ in range(2):
+        out = P.run_validation(wh, inp.raw, wh.read("vendor_master"),
+                               wh.read("cost_center_master"), None, None, exception_mode="append")
+    return out
+
+
+def daily_alert_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate every day, then decide and compose alerts from the stored
+    summary and exception log; the alerts table is written and returned."""
+    inp = Inputs(spark, tables_dir)
+    wh = _warehouse_with_masters(spark, inp, "alerts")
+    P.run_validation(wh, inp.raw, wh.read("vendor_master"), wh.read("cost_center_master"),
+                     inp.control_rules, None)
+    return P.alert_run(wh)
+
+
+def setup_control_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create the control tables and seed both masters with absent starter codes."""
+    inp = Inputs(spark, tables_dir)
+    wh = _warehouse_with_masters(spark, inp, "setup")
+    return P.setup_control_tables(wh)
+
+
+def master_feed_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Insert proposed master rows whose codes are absent; returns the inserted rows."""
+    inp = Inputs(spark, tables_dir)
+    wh = _warehouse_with_masters(spark, inp, "feed")
+    return P.merge_feed(wh, inp.table(T.MASTER_FEED))
+
+
+def merge_vendor_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The vendor master after adding proposed absent vendors."""
+    inp = Inputs(spark, tables_dir)
+    wh = _warehouse_with_masters(spark, inp, "vendor-merge")
+    P.merge_feed(wh, inp.table(T.MASTER_FEED), ("VENDOR",))
+    return wh.read("vendor_master")
+
+
+def merge_cost_center_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cost center master after adding proposed absent cost centers."""
+    inp = Inputs(spark, tables_dir)
+    wh = _warehouse_with_masters(spark, inp, "cc-merge")
+    P.merge_feed(wh, inp.table(T.MASTER_FEED), ("COST_CENTER",))
+    return wh.read("cost_center_master")
+
+
+def csv_export_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export each raw ingestion stamp as a headered CSV folder; returns the
+    folders read back."""
+    return csv_files.export_days(Inputs(spark, tables_dir).raw, new_work_dir(spark, "csv-export"))

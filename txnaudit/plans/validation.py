@@ -32,7 +32,7 @@ def _days_filter(df: DataFrame, column: str, days: list[str]) -> DataFrame:
 def write_validated(wh: Warehouse, raw: DataFrame, dates: Iterable | None = None) -> list[str]:
     """Step 1: replace the days of the validated table; returns the days handled
     (the requested ones, or every day the raw table has)."""
-    typed = normalize(raw)
+    typed = normalize(raw, cluster_by_day=True)
     if dates is not None:
         days = sorted({str(d) for d in dates})
         typed = _days_filter(typed, "ingested_date", days)

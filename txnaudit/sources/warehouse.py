@@ -30,10 +30,28 @@ TABLES: dict[str, tuple[StructType, str | None]] = {
     "alerts": (schemas.ALERTS, "run_date"),
 }
 
+# Tables holding a bounded number of rows per day (one summary or alert row),
+# written with a fixed spread over tasks instead of an adaptive rebalance.
+DAY_SIZED = {"daily_validation_summary", "alerts"}
+
 CONTROL_TABLES = ("raw_transactions", "validated_transactions", "transaction_exceptions",
                   "daily_validation_summary", "vendor_master", "cost_center_master")
 
 
+def _rebalanced(df: DataFrame, part: str | None, day_sized: bool = False) -> DataFrame:
+    """Cluster rows by day before a partitioned write so each day lands in few
+    files. Data-sized tables use the rebalance hint: adaptive execution splits
+    a very large day into several tasks and merges small ones, so no single
+    task owns a day. Tables with one row per day are hash-spread over the
+    session's shuffle partitions, keeping many small files written in parallel."""
+    if not part:
+        return df
+    if day_sized:
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return df.repartition(n, part)
+    return df.hint("rebalance", part)
+
+
 class Warehouse:
     """Path-based control tables under ``root``."""
 
@@ -91,7 +109,8 @@ class Warehouse:
         metrics = [F.count(F.lit(1)).alias("rows")]
         if part:
             metrics.append(F.collect_set(F.col(part).cast("string")).alias("days"))
-        out = df.select(*[f.name for f in schema.fields]).observe(obs, *metrics)
+        out = _rebalanced(df.select(*[f.name for f in schema.fields]), part,
+                          table in DAY_SIZED).observe(obs, *metrics)
         writer = out.write.mode("append")
         if part:
             writer = writer.partitionBy(part)
@@ -111,7 +130,8 @@ class Warehouse:
         if part is None:
             raise ValueError(f"{table} is not partitioned by day")
         obs = Observation(f"replace_{table}")
-        out = df.select(*[f.name for f in schema.fields]).observe(
+        out = _rebalanced(df.select(*[f.name for f in schema.fields]), part,
+                          table in DAY_SIZED).observe(
             obs, F.count(F.lit(1)).alias("rows"),
             F.collect_set(F.col(part).cast("string")).alias("days"))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
