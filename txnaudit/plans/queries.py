@@ -472,3 +472,18 @@ def csv_export_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export each raw ingestion stamp as a headered CSV folder; returns the
     folders read back."""
     return csv_files.export_days(Inputs(spark, tables_dir).raw, new_work_dir(spark, "csv-export"))
+
+
+# ------------------------------------------------------------------ landing lines
+
+from txnaudit.sources import landing as L
+
+
+def landing_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing lines that cannot load: blank, or a field count unlike the header's."""
+    return L.malformed(L.classify(Inputs(spark, tables_dir).table(T.LANDING)))
+
+
+def landing_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered landing file: day, line counts by kind, identical copy, header order."""
+    return L.file_audit(Inputs(spark, tables_dir).table(T.LANDING))
