@@ -487,3 +487,29 @@ def landing_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def landing_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivered landing file: day, line counts by kind, identical copy, header order."""
     return L.file_audit(Inputs(spark, tables_dir).table(T.LANDING))
+
+
+# ------------------------------------------------------------------ matching
+
+from txnaudit.operators import matching as M
+
+
+def invoice_edit_distance_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Same-day invoice spellings of one vendor one character edit apart."""
+    return M.edit_distance_pairs(Inputs(spark, tables_dir).typed)
+
+
+def vendor_invoice_clusters(spark: SparkSession, tables_dir: str,
+                            max_vendors: int = 20) -> DataFrame:
+    """Vendor codes linked, directly or through chains, by shared invoice numbers."""
+    return M.vendor_clusters(Inputs(spark, tables_dir).typed, max_vendors)
+
+
+def vendor_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Different vendor codes whose names match after light normalization."""
+    return M.vendor_name_collisions(Inputs(spark, tables_dir).vendors)
+
+
+def amount_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows far above their vendor's median, in median absolute deviations."""
+    return M.amount_outliers(Inputs(spark, tables_dir).typed)
