@@ -513,3 +513,42 @@ def vendor_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def amount_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows far above their vendor's median, in median absolute deviations."""
     return M.amount_outliers(Inputs(spark, tables_dir).typed)
+
+
+# ------------------------------------------------------------------ learned scores
+
+from txnaudit.operators import scoring as SC
+
+
+def _review_model(spark: SparkSession, tables_dir: str):
+    inp = Inputs(spark, tables_dir)
+    exceptions = inp.exceptions()
+    facts = SC.row_facts(inp.typed, inp.vendors, inp.cost_centers)
+    features = SC.review_features(inp.reviews, exceptions, facts)
+    model = SC.fit(features)
+    model.write().overwrite().save(new_work_dir(spark, "confirmation-model"))
+    return inp, exceptions, facts, model
+
+
+def confirmation_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the confirmation model on decided reviews (holdout kept out), store
+    it, and score every review with a confirmation probability."""
+    inp, exceptions, facts, model = _review_model(spark, tables_dir)
+    scored = SC.score(model, SC.review_features(inp.reviews, exceptions, facts))
+    return scored.select("review_id", "p_confirmed")
+
+
+def exception_priority_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open exceptions (no decided review for their id and rule), ranked by the
+    learned chance that a reviewer confirms them."""
+    inp, exceptions, facts, model = _review_model(spark, tables_dir)
+    decided = inp.reviews.where(F.col("decision").isNotNull()).select(
+        "transaction_id", "rule_name").distinct()
+    open_ex = exceptions.where(F.col("transaction_id").isNotNull()).join(
+        decided, ["transaction_id", "rule_name"], "left_anti")
+    pairs = open_ex.select("transaction_id", "rule_name").distinct().withColumn(
+        "decision", F.lit(None).cast("string"))
+    scored = SC.score(model, SC.review_features(pairs, exceptions, facts)).select(
+        "transaction_id", "rule_name", "p_confirmed")
+    out = open_ex.join(scored, ["transaction_id", "rule_name"], "left")
+    return out.select("run_date", "transaction_id", "rule_name", "p_confirmed")
