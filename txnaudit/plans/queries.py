@@ -552,3 +552,20 @@ def exception_priority_scores(spark: SparkSession, tables_dir: str) -> DataFrame
         "transaction_id", "rule_name", "p_confirmed")
     out = open_ex.join(scored, ["transaction_id", "rule_name"], "left")
     return out.select("run_date", "transaction_id", "rule_name", "p_confirmed")
+
+
+# ------------------------------------------------------------------ faults and anomalies
+
+from txnaudit.operators import anomaly as AN
+from txnaudit.operators import synthetic as SY
+
+
+def inject_faults(spark: SparkSession, tables_dir: str, rate: float = 0.10,
+                  seed: int = 42) -> DataFrame:
+    """Raw rows with seeded planted faults, each row recording its fault."""
+    return SY.inject_faults(Inputs(spark, tables_dir).raw, rate, seed)
+
+
+def vendor_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Robust z-scores of each vendor's daily spend against its typical day."""
+    return AN.vendor_anomaly_scores(Inputs(spark, tables_dir).typed)
