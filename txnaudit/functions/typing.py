@@ -42,28 +42,27 @@ def _trimmed(c: Column) -> Column:
 def safe_date(c: Column | str) -> Column:
     """Text -> DATE, or NULL unless it is a real year-month-day date.
 
-    One validating regular expression, then a lenient-width pattern parse
-    (one or two digit month and day) that rejects impossible days.
+    One validating regular expression pins the exact shape; the cast then
+    accepts one- or two-digit month and day and rejects impossible days.
     """
     c = _col(c)
-    return F.when(c.rlike(DATE_PATTERN), F.try_to_date(_trimmed(c), "yyyy-M-d"))
+    return F.when(c.rlike(DATE_PATTERN), _trimmed(c).try_cast("date"))
 
 
 def safe_timestamp(c: Column | str) -> Column:
     """Text -> TIMESTAMP, or NULL. A value without a zone is read as UTC.
 
-    The shape is checked by one regular expression; the separator 'T' becomes
-    a space, a missing zone becomes 'Z', and one pattern with optional
-    sections parses the rest (1-6 fraction digits, optional offset).
+    The shape is checked by one regular expression (so the cast's leniency,
+    such as a bare year or a bare time of day, never applies); a missing zone
+    becomes 'Z' so the session time zone plays no part.
     """
     c = _col(c)
-    t = F.translate(_trimmed(c), "T", " ")
+    t = _trimmed(c)
     n = F.length(t)
     has_zone = t.endswith("Z") | ((F.substring(t, -3, 1) == ":")
                                   & F.substring(t, -6, 1).isin("+", "-") & (n > 10))
     zoned = F.when(has_zone, t).otherwise(F.concat(t, F.lit("Z")))
-    return F.when(c.rlike(TIMESTAMP_PATTERN),
-                  F.try_to_timestamp(zoned, F.lit("yyyy-M-d[ HH:mm:ss[.SSSSSS]]XXX")))
+    return F.when(c.rlike(TIMESTAMP_PATTERN), zoned.try_cast("timestamp"))
 
 
 def safe_amount(c: Column | str) -> Column:

@@ -98,3 +98,28 @@ def top_issues(counts: DataFrame, k: int = 8, order: str = "ranked") -> DataFram
 def summary_for(summary: DataFrame, run_date) -> DataFrame:
     """The summary row of one run date; no row when the day has none."""
     return summary.where(F.col("run_date") == date_literal(run_date))
+
+
+def summary_from_flags(flagged: DataFrame, created_at: Column) -> DataFrame:
+    """The daily summary in one pass over typed rows carrying their violation
+    lists (see rules.flag_rows): totals, distinct flagged ids and per-severity
+    exception rows come from one aggregate, with no exploded exception rows
+    and no second scan for the totals. Same result as :func:`daily_summary`."""
+    from txnaudit.operators.rules import VIOLATIONS
+
+    v = F.col(VIOLATIONS)
+
+    def severity_rows(name: str) -> Column:
+        return F.sum(F.size(F.filter(v, lambda x: x["severity"] == name))).cast("bigint")
+
+    out = flagged.groupBy(F.col("ingested_date").alias("run_date")).agg(
+        F.count(F.lit(1)).alias("total_transactions"),
+        F.count_distinct(F.when(F.size(v) > 0, F.col("transaction_id")))
+        .alias("flagged_transactions"),
+        severity_rows("HIGH").alias("high_severity_count"),
+        severity_rows("MEDIUM").alias("medium_severity_count"),
+        severity_rows("LOW").alias("low_severity_count"))
+    out = out.withColumn(
+        "flagged_percent",
+        F.try_divide(F.col("flagged_transactions"), F.col("total_transactions")) * 100)
+    return out.withColumn("created_at", created_at).select(*SUMMARY_COLUMNS)

@@ -39,7 +39,7 @@ class Inputs:
 
     @property
     def raw(self) -> DataFrame:
-        return self.table(T.RAW)
+        return T.spread(self.table(T.RAW))
 
     @property
     def typed(self) -> DataFrame:
@@ -67,9 +67,14 @@ class Inputs:
         return R.validate(self.typed, R.builtin_rules(threshold), self.vendors,
                           self.cost_centers, detected_at, carry)
 
+    def flagged(self, threshold=DEFAULT_THRESHOLD) -> DataFrame:
+        """Typed rows with the list of built-in controls each one breaks."""
+        return R.flag_rows(self.typed, R.builtin_rules(threshold), self.vendors,
+                           self.cost_centers)
+
     def summary(self, threshold=DEFAULT_THRESHOLD) -> DataFrame:
-        stamp = R.run_timestamp()
-        return S.daily_summary(self.typed, self.exceptions(threshold, detected_at=stamp), stamp)
+        """One summary row per day, from a single pass over the flagged rows."""
+        return S.summary_from_flags(self.flagged(threshold), R.run_timestamp())
 
 
 def _one_rule(spark, tables_dir, rule: R.Rule) -> DataFrame:
@@ -191,7 +196,7 @@ def _alert_inputs(spark, tables_dir, percent=DEFAULT_ALERT_PERCENT, k: int = 8):
     inp = Inputs(spark, tables_dir)
     stamp = R.run_timestamp()
     exceptions = inp.exceptions(detected_at=stamp)
-    summary = S.daily_summary(inp.typed, exceptions, stamp)
+    summary = S.summary_from_flags(inp.flagged(), stamp)
     gate = A.alert_gate(summary, percent)
     top = S.top_issues(S.issue_counts(exceptions), k)
     return summary, gate, top
