@@ -59,10 +59,14 @@ def safe_timestamp(c: Column | str) -> Column:
     c = _col(c)
     t = _trimmed(c)
     n = F.length(t)
-    has_zone = t.endswith("Z") | ((F.substring(t, -3, 1) == ":")
-                                  & F.substring(t, -6, 1).isin("+", "-") & (n > 10))
-    zoned = F.when(has_zone, t).otherwise(F.concat(t, F.lit("Z")))
-    return F.when(c.rlike(TIMESTAMP_PATTERN), zoned.try_cast("timestamp"))
+    zulu = t.endswith("Z")
+    offset = (F.substring(t, -3, 1) == ":") & F.substring(t, -6, 1).isin("+", "-") & (n > 10)
+    zone = F.when(zulu, F.lit("Z")).when(offset, F.substring(t, -6, 6)).otherwise(F.lit("Z"))
+    body = (F.when(zulu, t.substr(F.lit(1), n - 1)).when(offset, t.substr(F.lit(1), n - 6))
+            .otherwise(t))
+    has_time = (F.locate("T", body) > 0) | (F.locate(" ", body) > 0)
+    body = F.when(has_time, body).otherwise(F.concat(body, F.lit("T00:00:00")))
+    return F.when(c.rlike(TIMESTAMP_PATTERN), F.concat(body, zone).try_cast("timestamp"))
 
 
 def safe_amount(c: Column | str) -> Column:
