@@ -318,3 +318,49 @@ def master_key_conflicts(vendors: DataFrame, cost_centers: DataFrame) -> DataFra
     g = versions.groupBy("kind", "code").agg(F.sum("_n").cast("bigint").alias("rows"),
                                              F.count(F.lit(1)).alias("versions"))
     return g.where(F.col("rows") > 1).withColumn("conflicting", F.col("versions") > 1)
+
+
+def threshold_proximity(typed: DataFrame, threshold=5000, band: float = 0.05) -> DataFrame:
+    """Per day and vendor: positive amounts just under the approval threshold
+    (within ``band`` of it), a common sign of approval avoidance.
+
+    (run_date, vendor_id, near_rows, positive_rows, near_share, near_amount)
+    for vendor-days with at least one such row.
+    """
+    t = decimal_literal(threshold)
+    low = decimal_literal(float(threshold) * (1 - band))
+    amount = F.col("amount")
+    near = (amount >= low) & (amount < t)
+    g = typed.where(F.col("vendor_id").isNotNull() & (amount > 0)).groupBy(
+        F.col("ingested_date").alias("run_date"), "vendor_id").agg(
+        F.count_if(near).alias("near_rows"), F.count(F.lit(1)).alias("positive_rows"),
+        F.sum(F.when(near, amount)).cast(AMOUNT_TYPE).alias("near_amount"))
+    g = g.where(F.col("near_rows") > 0)
+    return g.select("run_date", "vendor_id", "near_rows", "positive_rows",
+                    (F.col("near_rows") / F.col("positive_rows")).alias("near_share"),
+                    "near_amount")
+
+
+def duplicate_amount_payments(typed: DataFrame, days: int = 3) -> DataFrame:
+    """Same vendor and same positive amount billed on different invoice numbers
+    within ``days`` consecutive ingestion days.
+
+    Rows are first reduced to one summary per (vendor, amount, day) with its
+    smallest and largest invoice number, so a busy vendor costs one row per
+    day; a window of ``days`` days then holds two different invoices exactly
+    when its smallest and largest invoice differ. One row per (vendor_id,
+    amount) with such a window: windows (their count), rows (all rows of the
+    pair), first_day, last_day.
+    """
+    rows = typed.where(F.col("vendor_id").isNotNull() & F.col("invoice_id").isNotNull()
+                       & (F.col("amount") > 0))
+    per_day = rows.groupBy("vendor_id", "amount", F.col("ingested_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("invoice_id").alias("lo"),
+        F.max("invoice_id").alias("hi"))
+    w = (Window.partitionBy("vendor_id", "amount").orderBy(F.unix_date("day"))
+         .rangeBetween(-(days - 1), 0))
+    flagged = per_day.withColumn("_hit", F.min("lo").over(w) < F.max("hi").over(w))
+    g = flagged.groupBy("vendor_id", "amount").agg(
+        F.count_if("_hit").alias("windows"), F.sum("n").cast("bigint").alias("rows"),
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    return g.where(F.col("windows") > 0).withColumn("amount", F.col("amount").cast(AMOUNT_TYPE))

@@ -574,3 +574,14 @@ def inject_faults(spark: SparkSession, tables_dir: str, rate: float = 0.10,
 def vendor_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Robust z-scores of each vendor's daily spend against its typical day."""
     return AN.vendor_anomaly_scores(Inputs(spark, tables_dir).typed)
+
+
+def threshold_proximity(spark: SparkSession, tables_dir: str,
+                        threshold=DEFAULT_THRESHOLD) -> DataFrame:
+    """Vendor-days with amounts just under the approval threshold."""
+    return RP.threshold_proximity(Inputs(spark, tables_dir).typed, threshold)
+
+
+def duplicate_amount_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Same vendor and amount on different invoice numbers within three days."""
+    return RP.duplicate_amount_payments(Inputs(spark, tables_dir).typed)

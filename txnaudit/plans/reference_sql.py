@@ -417,3 +417,30 @@ SELECT rule_name,
        count(*) FILTER (WHERE decision = 'DISMISSED') AS dismissed,
        CAST(count(*) FILTER (WHERE decision = 'CONFIRMED') AS DOUBLE) / count(*) AS precision
 FROM decisions GROUP BY 1, 2""")
+
+THRESHOLD_PROXIMITY = ("WITH " + TYPED_CTE + """
+SELECT ingested_date AS run_date, vendor_id,
+       count(*) FILTER (WHERE amount >= 4750 AND amount < 5000) AS near_rows,
+       count(*) AS positive_rows,
+       CAST(count(*) FILTER (WHERE amount >= 4750 AND amount < 5000) AS DOUBLE) / count(*)
+         AS near_share,
+       CAST(sum(amount) FILTER (WHERE amount >= 4750 AND amount < 5000) AS DECIMAL(38,9))
+         AS near_amount
+FROM typed WHERE vendor_id IS NOT NULL AND amount > 0
+GROUP BY ingested_date, vendor_id
+HAVING count(*) FILTER (WHERE amount >= 4750 AND amount < 5000) > 0""")
+
+DUPLICATE_AMOUNT_PAYMENTS = ("WITH " + TYPED_CTE + """,
+r AS (SELECT vendor_id, amount, ingested_date AS day, invoice_id FROM typed
+      WHERE vendor_id IS NOT NULL AND invoice_id IS NOT NULL AND amount > 0),
+days AS (SELECT DISTINCT vendor_id, amount, day FROM r),
+hits AS (
+  SELECT d.vendor_id, d.amount, d.day FROM days d
+  WHERE (SELECT count(DISTINCT x.invoice_id) FROM r x
+         WHERE x.vendor_id = d.vendor_id AND x.amount = d.amount
+           AND x.day BETWEEN d.day - 2 AND d.day) >= 2)
+SELECT g.vendor_id, g.amount, coalesce(h.windows, 0) AS windows, g.rows, g.first_day, g.last_day
+FROM (SELECT vendor_id, amount, count(*) AS rows, min(day) AS first_day, max(day) AS last_day
+      FROM r GROUP BY vendor_id, amount) g
+JOIN (SELECT vendor_id, amount, count(*) AS windows FROM hits GROUP BY vendor_id, amount) h
+  ON g.vendor_id = h.vendor_id AND g.amount = h.amount""")
