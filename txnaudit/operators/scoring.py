@@ -100,9 +100,14 @@ def is_holdout(review_id: str = "review_id"):
     return (F.col(review_id) % 5) == 0
 
 
-def fit(features: DataFrame) -> PipelineModel:
+def fit(features: DataFrame, path: str) -> PipelineModel:
+    """Fit on decided reviews outside the holdout, store the pipeline at
+    ``path`` and return it as loaded back from there. The stored model is
+    what later days are scored with; it carries no training summary, which
+    would otherwise tie the model to the session that fitted it."""
     train = features.where(F.col("label").isNotNull() & ~is_holdout())
-    return build_pipeline().fit(train)
+    build_pipeline().fit(train).write().overwrite().save(path)
+    return PipelineModel.load(path)
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:

@@ -530,8 +530,7 @@ def _review_model(spark: SparkSession, tables_dir: str):
     exceptions = inp.exceptions()
     facts = SC.row_facts(inp.typed, inp.vendors, inp.cost_centers)
     features = SC.review_features(inp.reviews, exceptions, facts)
-    model = SC.fit(features)
-    model.write().overwrite().save(new_work_dir(spark, "confirmation-model"))
+    model = SC.fit(features, new_work_dir(spark, "confirmation-model"))
     return inp, exceptions, facts, model
 
 
