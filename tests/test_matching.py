@@ -92,3 +92,19 @@ def test_matching_jobs_on_tables(spark, data_root):
     assert Q.vendor_invoice_clusters(spark, folder).where("cluster_size < 2").count() == 0
     assert Q.invoice_edit_distance_pairs(spark, folder).where(
         "invoice_a >= invoice_b").count() == 0
+
+
+def test_exact_median_with_a_coarse_bracket(spark):
+    import random
+
+    import numpy as np
+
+    rng = random.Random(5)
+    rows = []
+    for g, n in (("hot", 5001), ("even", 400), ("tiny", 1), ("two", 2)):
+        rows += [(g, float(rng.randint(0, 300))) for _ in range(n)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = {r.k: (r.n, r.median) for r in M.exact_median(df, "k", "v", accuracy=50).collect()}
+    for g in ("hot", "even", "tiny", "two"):
+        vals = [v for k, v in rows if k == g]
+        assert got[g] == (len(vals), float(np.median(vals)))

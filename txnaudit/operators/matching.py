@@ -90,34 +90,56 @@ def vendor_name_collisions(vendors: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ robust statistics
 
 
-def _exact_median(counts: DataFrame, key: str, value: str, weight: str) -> DataFrame:
-    """(key, n, median) from (key, value, weight) rows: the middle value, or
-    the mean of the two middle values for an even count. Works on distinct
-    values with their counts, so repeated amounts cost one row each."""
+# Greenwald-Khanna accuracy used to bracket the middle ranks: the bracket
+# holds about 4 / accuracy of a group's rows.
+MEDIAN_BRACKET_ACCURACY = 1_000_000
+
+
+def exact_median(rows: DataFrame, key: str, value: str,
+                 accuracy: int = MEDIAN_BRACKET_ACCURACY) -> DataFrame:
+    """(key, n, median) per group: the middle value, or the mean of the two
+    middle values for an even count, computed exactly without sorting a
+    whole group in one task.
+
+    A Greenwald-Khanna sketch (mergeable, combined map-side) brackets the two
+    middle ranks: its values at 0.5 -/+ 2 / accuracy lie within n / accuracy
+    ranks of their targets, so both middle values fall inside the bracket.
+    Rows below the bracket are only counted; only the few rows inside it are
+    ordered, as distinct values with their counts.
+    """
+    eps = 2.0 / accuracy
+    stats = rows.groupBy(key).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx(value, [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy)
+        .alias("_b"))
+    stats = stats.select(key, "n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
+    tagged = rows.select(key, value).join(stats, key)
+    below = tagged.groupBy(key).agg(F.count_if(F.col(value) < F.col("_lo")).alias("_below"))
+    inside = (tagged.where((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
+              .groupBy(key, value).agg(F.count(F.lit(1)).alias("_c")))
     w = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding,
                                                            Window.currentRow)
-    cum = counts.withColumn("_cum", F.sum(weight).over(w)).withColumn(
-        "_n", F.sum(weight).over(Window.partitionBy(key)))
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.floor(F.col("_n") / 2) + 1
+    cum = inside.withColumn("_cum", F.sum("_c").over(w)).join(stats.select(key, "n"), key).join(
+        below, key)
+    pos = F.col("_cum") + F.col("_below")
+    lo = F.floor((F.col("n") + 1) / 2)
+    hi = F.floor(F.col("n") / 2) + 1
     agg = cum.groupBy(key).agg(
-        F.first("_n").alias("n"),
-        F.min(F.when(F.col("_cum") >= lo, F.col(value))).alias("_lo"),
-        F.min(F.when(F.col("_cum") >= hi, F.col(value))).alias("_hi"))
-    return agg.select(key, "n", ((F.col("_lo") + F.col("_hi")) / 2).alias("median"))
+        F.first("n").alias("n"),
+        F.min(F.when(pos >= lo, F.col(value))).alias("_m1"),
+        F.min(F.when(pos >= hi, F.col(value))).alias("_m2"))
+    return agg.select(key, "n", ((F.col("_m1") + F.col("_m2")) / 2).alias("median"))
 
 
 def amount_outliers(typed: DataFrame, min_rows: int = 20, k: int = 10) -> DataFrame:
     """Rows far above their vendor's usual amount: amount > median + k * MAD,
-    for vendors with at least ``min_rows`` positive amounts and MAD > 0."""
+    for vendors with at least ``min_rows`` positive amounts and MAD > 0.
+    Median and MAD are exact (see :func:`exact_median`)."""
     rows = typed.where(F.col("vendor_id").isNotNull() & (F.col("amount") > 0))
-    counts = rows.groupBy("vendor_id", "amount").agg(F.count(F.lit(1)).alias("c"))
-    med = _exact_median(counts, "vendor_id", "amount", "c").where(F.col("n") >= min_rows)
-    dev = counts.join(med.select("vendor_id", F.col("median").alias("_m")), "vendor_id").select(
-        "vendor_id", F.abs(F.col("amount") - F.col("_m")).alias("d"), "c")
-    dev = dev.groupBy("vendor_id", "d").agg(F.sum("c").alias("c"))
-    mad = _exact_median(dev, "vendor_id", "d", "c").select("vendor_id",
-                                                          F.col("median").alias("mad"))
+    med = exact_median(rows, "vendor_id", "amount").where(F.col("n") >= min_rows)
+    dev = rows.join(med.select("vendor_id", F.col("median").alias("_m")), "vendor_id").select(
+        "vendor_id", F.abs(F.col("amount") - F.col("_m")).alias("d"))
+    mad = exact_median(dev, "vendor_id", "d").select("vendor_id", F.col("median").alias("mad"))
     stats = med.join(mad, "vendor_id").where(F.col("mad") > 0)
     flagged = rows.join(stats, "vendor_id").where(
         F.col("amount") > F.col("median") + F.lit(k) * F.col("mad"))
