@@ -364,3 +364,28 @@ def duplicate_amount_payments(typed: DataFrame, days: int = 3) -> DataFrame:
         F.count_if("_hit").alias("windows"), F.sum("n").cast("bigint").alias("rows"),
         F.min("day").alias("first_day"), F.max("day").alias("last_day"))
     return g.where(F.col("windows") > 0).withColumn("amount", F.col("amount").cast(AMOUNT_TYPE))
+
+
+def weekend_postings(typed: DataFrame) -> DataFrame:
+    """Per ingestion day and source system: rows posted on a Saturday or
+    Sunday, and rows created (UTC) on one."""
+    def weekend(c):
+        return F.dayofweek(c).isin(1, 7)
+    g = typed.groupBy("ingested_date", "source_system").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(weekend(F.col("posting_date"))).alias("weekend_posted"),
+        F.count_if(weekend(F.to_date(F.col("created_at")))).alias("weekend_created"))
+    return g.where((F.col("weekend_posted") > 0) | (F.col("weekend_created") > 0))
+
+
+def exception_aging(exceptions: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Per open (transaction id, rule) pair, how long it has been raised: first
+    and last run date, distinct days raised and whether it recurred. A pair is
+    open while no review has decided it; NULL ids are left out."""
+    open_ex = exceptions.where(F.col("transaction_id").isNotNull()).join(
+        decisions.select("transaction_id", "rule_name"), ["transaction_id", "rule_name"],
+        "left_anti")
+    g = open_ex.groupBy("transaction_id", "rule_name").agg(
+        F.min("run_date").alias("first_day"), F.max("run_date").alias("last_day"),
+        F.count_distinct("run_date").alias("days_raised"))
+    return g.withColumn("recurring", F.col("days_raised") > 1)

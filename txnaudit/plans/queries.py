@@ -584,3 +584,14 @@ def threshold_proximity(spark: SparkSession, tables_dir: str,
 def duplicate_amount_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Same vendor and amount on different invoice numbers within three days."""
     return RP.duplicate_amount_payments(Inputs(spark, tables_dir).typed)
+
+
+def weekend_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows posted or created on weekends, per day and source system."""
+    return RP.weekend_postings(Inputs(spark, tables_dir).typed)
+
+
+def exception_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each undecided exception has been raised, and whether it recurs."""
+    inp = Inputs(spark, tables_dir)
+    return RP.exception_aging(inp.exceptions(), RV.pair_decisions(inp.reviews))

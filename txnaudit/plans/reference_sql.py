@@ -444,3 +444,20 @@ FROM (SELECT vendor_id, amount, count(*) AS rows, min(day) AS first_day, max(day
       FROM r GROUP BY vendor_id, amount) g
 JOIN (SELECT vendor_id, amount, count(*) AS windows FROM hits GROUP BY vendor_id, amount) h
   ON g.vendor_id = h.vendor_id AND g.amount = h.amount""")
+
+WEEKEND_POSTINGS = ("WITH " + TYPED_CTE + """
+SELECT ingested_date, source_system, count(*) AS rows,
+       count(*) FILTER (WHERE dayofweek(posting_date) IN (0, 6)) AS weekend_posted,
+       count(*) FILTER (WHERE dayofweek(CAST(created_at AS DATE)) IN (0, 6)) AS weekend_created
+FROM typed GROUP BY ingested_date, source_system
+HAVING count(*) FILTER (WHERE dayofweek(posting_date) IN (0, 6)) > 0
+    OR count(*) FILTER (WHERE dayofweek(CAST(created_at AS DATE)) IN (0, 6)) > 0""")
+
+EXCEPTION_AGING = (_EXC.rstrip("\n") + ",\n" + _DECISIONS + """
+SELECT e.transaction_id, e.rule_name, min(e.run_date) AS first_day, max(e.run_date) AS last_day,
+       count(DISTINCT e.run_date) AS days_raised, count(DISTINCT e.run_date) > 1 AS recurring
+FROM exceptions e
+WHERE e.transaction_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM decisions d WHERE d.transaction_id = e.transaction_id
+                  AND d.rule_name = e.rule_name)
+GROUP BY e.transaction_id, e.rule_name""")
