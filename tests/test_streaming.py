@@ -72,3 +72,35 @@ def test_day_validation_stream_equals_backfill(spark, data_root, scratch):
     whole = validate_run_dates(Warehouse(spark, f"{scratch}/batch"), raw, vendors, ccs)
     assert sorted(map(str, streamed.collect())) == \
         sorted(map(str, whole.drop("created_at").collect()))
+
+
+def test_exception_count_stream_equals_batch_counts(spark, data_root, scratch):
+    from txnaudit.operators import rules as R
+    from txnaudit.operators import summary as S
+    from txnaudit.operators.normalize import normalize
+
+    folder = os.path.join(data_root, "sf0.001")
+    raw = spark.read.parquet(f"{folder}/raw_transactions.parquet").where(
+        F.trim("ingested_date").isin("2026-01-04", "2026-1-4", "2026-02-20"))
+    vendors = spark.read.parquet(f"{folder}/vendor_master.parquet")
+    ccs = spark.read.parquet(f"{folder}/cost_center_master.parquet")
+    parts = raw.randomSplit([0.4, 0.6], seed=11)
+    os.makedirs(f"{scratch}/watch", exist_ok=True)
+
+    def start():
+        stream = (spark.readStream.schema(RAW_TRANSACTIONS).option("maxFilesPerTrigger", 1)
+                  .parquet(f"{scratch}/watch/*"))
+        return SJ.start_exception_counts(spark, stream, f"{scratch}/counts", vendors, ccs,
+                                         f"{scratch}/landed", f"{scratch}/ck")
+
+    q = start()
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.parquet(f"{scratch}/watch/p{i}")
+        q.processAllAvailable()
+        if i == 0:
+            q.stop()
+            q = start()
+    q.stop()
+    streamed = SJ.read_counts(spark, f"{scratch}/counts")
+    batch = S.issue_counts(R.validate(normalize(raw), R.builtin_rules(), vendors, ccs))
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
