@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from txnaudit.functions.typing import decimal_literal
-from txnaudit.schemas import EXCEPTION_COLUMNS, VALIDATED_COLUMNS, VALIDATED_TRANSACTIONS
+from txnaudit.schemas import VALIDATED_TRANSACTIONS
 
 DUP_FLAG = "_dup_pair"
 VENDOR_KNOWN = "_vendor_known"
