@@ -193,3 +193,27 @@ def test_null_is_unapproved_option(golden):
     strict = R.validate(typed, [R.approval(5000, null_is_unapproved=True)])
     ids = {r.transaction_id for r in strict.collect()}
     assert "T17" in ids and "T15" in ids
+
+
+def test_control_rule_check(spark):
+    # made-up control rows for the test
+    rules = spark.createDataFrame([
+        ("OK_RULE", "LOW", "d", "currency <> 'CAD'", "ACTIVE"),
+        ("INACTIVE_RULE", "HIGH", "d", "amount > 0", "INACTIVE"),
+        ("BAD_SEVERITY", "CRITICAL", "d", "amount > 0", "ACTIVE"),
+        ("LOWER_SEVERITY", "low", "d", "amount > 0", "ACTIVE"),
+        ("NOT_BOOLEAN", "LOW", "d", "amount + 1", "ACTIVE"),
+        ("UNKNOWN_COLUMN", "LOW", "d", "vendor_name = 'x'", "ACTIVE"),
+        ("SYNTAX", "LOW", "d", "amount >>> 3 AND", "ACTIVE"),
+        ("AGGREGATE", "LOW", "d", "count(*) > 1", "ACTIVE"),
+        ("DATES", "MEDIUM", "d", "posting_date < date_sub(ingested_date, 45)", "ACTIVE"),
+    ], "rule_name string, severity string, description string, predicate string, status string")
+    got = {r["rule_name"]: (r["severity_ok"], r["predicate_ok"], r["runs"])
+           for r in R.check_rules(rules)}
+    assert got == {
+        "OK_RULE": (True, True, True), "INACTIVE_RULE": (True, True, False),
+        "BAD_SEVERITY": (False, True, False), "LOWER_SEVERITY": (False, True, False),
+        "NOT_BOOLEAN": (True, False, False), "UNKNOWN_COLUMN": (True, False, False),
+        "SYNTAX": (True, False, False), "AGGREGATE": (True, False, False),
+        "DATES": (True, True, True)}
+    assert [r.name for r in R.rules_from_table(rules)] == ["OK_RULE", "DATES"]

@@ -248,11 +248,13 @@ def rules_from_table(control_rules: DataFrame) -> list[Rule]:
 
 def predicate_is_valid(spark, predicate: str) -> bool:
     """True when the text parses as a SQL expression over the twelve typed
-    transaction columns only and has boolean type. Checked by analyzing it
-    against an empty frame of that schema; no data is read."""
+    transaction columns only, has boolean type and is a row-level condition
+    (no aggregate or window function). Checked by analyzing it against an
+    empty frame of that schema; no data is read."""
     probe = spark.createDataFrame([], VALIDATED_TRANSACTIONS)
     try:
         dtype = probe.select(F.expr(predicate).alias("p")).schema["p"].dataType
+        probe.where(F.expr(predicate)).schema
     except Exception:
         return False
     return isinstance(dtype, BooleanType)
