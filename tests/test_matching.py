@@ -108,3 +108,18 @@ def test_exact_median_with_a_coarse_bracket(spark):
     for g in ("hot", "even", "tiny", "two"):
         vals = [v for k, v in rows if k == g]
         assert got[g] == (len(vals), float(np.median(vals)))
+
+
+def test_vendor_anomaly_scores_flag_a_spike(spark):
+    from txnaudit.operators.anomaly import vendor_anomaly_scores
+
+    rows = []
+    for d in range(1, 11):
+        amount = 100000.0 if d == 7 else 1000.0 + 10 * d
+        rows.append((f"T{d}", "V1", f"I{d}", amount, f"2026-01-{d:02d}"))
+    rows += [("S1", "V2", "J1", 5.0, "2026-01-01"), ("S2", "V2", "J2", 6.0, "2026-01-02")]
+    out = {(r.vendor_id, str(r.run_date)): r for r in
+           vendor_anomaly_scores(_typed(spark, rows)).collect()}
+    assert out[("V1", "2026-01-07")].anomalous is True
+    assert not any(r.anomalous for k, r in out.items() if k != ("V1", "2026-01-07"))
+    assert out[("V2", "2026-01-01")].score is None
