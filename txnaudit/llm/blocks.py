@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from txnaudit.llm.storage import store
+
 #: Vectors and queries of one block.
 VECTORS, QUERIES = 20_000, 1_000
 
@@ -75,8 +77,8 @@ def compare(queries: DataFrame, vectors: DataFrame, keys: list[str], k: int, sco
     queries has query_id, embedding and keys; vectors has vec_id, embedding and keys.
     Groups are dealt out in blocks, so a group of any size is shared by many tasks.
     """
-    sizes = queries.groupBy(*keys).agg(F.ceil(F.count("*") / QUERIES).alias("q")).join(
-        vectors.groupBy(*keys).agg(F.ceil(F.count("*") / VECTORS).alias("v")), keys)
+    sizes = store(queries.groupBy(*keys).agg(F.ceil(F.count("*") / QUERIES).alias("q")).join(
+        vectors.groupBy(*keys).agg(F.ceil(F.count("*") / VECTORS).alias("v")), keys), "blocks-sizes")
     part = lambda name, n: F.pmod(F.xxhash64(name), F.col(n)).alias(f"{n}_block")
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1)).alias(f"{n}_block")
     left = queries.join(sizes, keys).select(

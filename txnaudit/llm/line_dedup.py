@@ -7,7 +7,8 @@ both ways to the runs that hold it, and a run that an earlier place has too is
 deleted. Longer repeats are chains of such runs.
 
 Runs are compared with their first place alone, which a minimum finds, so a line
-that very many documents share makes no pairs.
+that very many documents share makes no pairs. First places are stored before they are
+joined back, so that Spark can split that join.
 """
 
 from __future__ import annotations
@@ -38,12 +39,12 @@ def repeated_lines(docs: DataFrame, run: int = RUN) -> DataFrame:
     around = lambda at: F.slice("lines", F.greatest(F.lit(1), at - run + 1), F.least(at, F.lit(run)) + run - 1)
     marks = store(lines.select("doc_id", F.explode(F.transform(chosen, lambda c: F.struct(c["hash"].alias("hash"), (-c["at"]).alias("at"), around(-c["at"]).alias("around")))).alias("mark"))
                   .select("doc_id", "mark.*"), "lines-marks")
-    again = marks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+    again = store(marks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "lines-again")
     first = F.greatest(F.lit(1), F.col("at") - run + 1)
     runs = F.transform(F.sequence(F.lit(1), F.size("around") - run + 1), lambda k: F.struct((first + k - 1).alias("line"), F.slice("around", k, run).alias("run")))
-    places = (marks.join(again, "hash").select("doc_id", F.explode(runs).alias("r"))
-              .select("doc_id", "r.line", F.xxhash64("r.run").alias("a"), F.xxhash64(F.lit(1), "r.run").alias("b")))
-    earliest = places.groupBy("a", "b").agg(F.min(F.struct("doc_id", "line")).alias("first"))
+    places = store(marks.join(again, "hash").select("doc_id", F.explode(runs).alias("r"))
+                   .select("doc_id", "r.line", F.xxhash64("r.run").alias("a"), F.xxhash64(F.lit(1), "r.run").alias("b")), "lines-places")
+    earliest = store(places.groupBy("a", "b").agg(F.min(F.struct("doc_id", "line")).alias("first")), "lines-earliest")
     later = places.join(earliest, ["a", "b"]).where(F.struct("doc_id", "line") > F.col("first"))
     return later.select("doc_id", F.explode(F.sequence("line", F.col("line") + run - 1)).alias("line")).groupBy("doc_id").agg(F.collect_set("line").alias("gone"))
 

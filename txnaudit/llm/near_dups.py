@@ -10,7 +10,8 @@ No list is turned into all of its pairs. Documents with equal sets count as one.
 The others are first compared with one member of their lists, the one that they
 overlap with most, and linked documents form groups. Only pairs of different groups
 that still share a list are then compared, by an estimate from the union of their
-sketches and, above that, by their full sets.
+sketches and, above that, by their full sets. What is counted by list is stored before it is
+joined back, so that Spark can split the join of a long list.
 """
 
 from __future__ import annotations
@@ -79,7 +80,7 @@ def _lists(sets: DataFrame) -> DataFrame:
     """(value, doc_id): the lists that each document enters, those of its rarest values."""
     kept = F.least("n_shingles", F.lit(INDEXED))
     rows = sets.select("doc_id", kept.alias("kept"), F.explode(F.slice("sketch", 1, INDEXED)).alias("value"))
-    common = rows.groupBy("value").agg(F.count("*").alias("docs")).where("docs > 1")
+    common = store(rows.groupBy("value").agg(F.count("*").alias("docs")).where("docs > 1"), "near-dups-common")
     rows = rows.join(common, "value")
     mine = Window.partitionBy("doc_id")
     rows = rows.withColumn("alone", F.col("kept") - F.count("*").over(mine)).withColumn(
@@ -90,7 +91,7 @@ def _lists(sets: DataFrame) -> DataFrame:
 
 def _first_pairs(lists: DataFrame) -> DataFrame:
     """Each document with the one that it meets most often among chosen members of its lists."""
-    chosen = lists.groupBy("value").agg(F.min_by("doc_id", F.xxhash64("doc_id")).alias("b"))
+    chosen = store(lists.groupBy("value").agg(F.min_by("doc_id", F.xxhash64("doc_id")).alias("b")), "near-dups-chosen")
     met = lists.join(chosen, "value").where("doc_id != b").groupBy(F.col("doc_id").alias("a"), "b").count()
     return met.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
 
@@ -98,7 +99,7 @@ def _first_pairs(lists: DataFrame) -> DataFrame:
 def _other_pairs(lists: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs of different groups that share a list and whose sketches are enough alike."""
     rows = lists.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    mixed = rows.groupBy("value").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("value")
+    mixed = store(rows.groupBy("value").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("value"), "near-dups-mixed")
     rows = rows.join(mixed, "value")
     rows = store(rows.join(rows.groupBy("doc_id").agg(F.sort_array(F.collect_list("value")).alias("values")), "doc_id"), "near-dups-lists")
     sizes = rows.groupBy("value", "component").count()

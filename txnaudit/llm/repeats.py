@@ -14,6 +14,8 @@ round needs a global order.
 
 Groups are only counted, by their least and greatest place; no pairs are made, and
 one place of a settled group stays as witness for those who still need a partner.
+Counts are stored before they are joined back, so that Spark can split the join of a
+string that very many documents share.
 """
 
 from __future__ import annotations
@@ -117,10 +119,10 @@ def _split(length: int, had: int, width: int):
 def _judge(nodes: DataFrame) -> DataFrame:
     """Nodes with a partner: whether they are settled, and whether they go on."""
     place = F.xxhash64("doc_id", "spot")
-    shared = (nodes.groupBy("core").agg(F.min(place).alias("a"), F.max(place).alias("b"), (F.min("wide") != F.max("wide")).alias("mixed"))
-              .where("a != b").select("core", "mixed"))
+    shared = store(nodes.groupBy("core").agg(F.min(place).alias("a"), F.max(place).alias("b"), (F.min("wide") != F.max("wide")).alias("mixed"))
+                   .where("a != b").select("core", "mixed"), "repeats-shared")
     live = store(nodes.join(shared, "core"), "repeats-live")
-    whole = live.groupBy("core", "wide").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b").select("core", "wide", "a")
+    whole = store(live.groupBy("core", "wide").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b").select("core", "wide", "a"), "repeats-whole")
     return live.join(whole, ["core", "wide"], "left").select(
         "doc_id", "spot", "low", "before", "after", F.col("a").isNotNull().alias("settled"),
         (F.col("mixed") & (F.col("a").isNull() | (F.col("a") == place))).alias("open"))
