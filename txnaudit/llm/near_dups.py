@@ -1,17 +1,18 @@
 """Near duplicates by bottom-k sketches.
 
 One hash function orders the word shingles of all documents. A document's sketch is
-its `SKETCH` least ones. Inverted lists of the least of these (`INDEXED`) bring
-together documents that may be alike: two that share three quarters of their shingles
-share at least `SHARED` of the 24 least but for about one pair in a million, so each
-document needs to enter only its rarest lists, and very common passages make no long ones.
+its `SKETCH` least ones. Inverted lists of these values bring together documents that may
+be alike: two that share three quarters of their shingles share at least `SHARED` of the 64
+least but for about one pair in a million, so each document needs to enter only its
+rarest lists, and common passages make no long ones.
 
 No list is turned into all of its pairs. Documents with equal sets count as one.
-The others are first compared with one member of their lists, the one that they
-overlap with most, and linked documents form groups. Only pairs of different groups
-that still share a list are then compared, by an estimate from the union of their
-sketches and, above that, by their full sets. What is counted by list is stored before it is
-joined back, so that Spark can split the join of a long list.
+The others are first compared with the member of their lists that has the fewest values
+of its own, most likely the original of its copies, and linked documents form groups. In a
+list that still holds several groups, the members outside its largest one are then compared with
+the rest: by a print of 1024 bits, by an estimate from the union of both sketches, and
+above that by their full sets. What is counted by list is stored before it is joined
+back, so that Spark can split the join of a long list.
 """
 
 from __future__ import annotations
@@ -28,10 +29,19 @@ from txnaudit.llm.storage import divide, store
 from txnaudit.operators.components import connected_components
 
 WORDS, PERCENT = 5, 75
-SKETCH, INDEXED, SHARED = 64, 24, 8
+SKETCH, SHARED = 64, 31
 #: Estimates this far below the threshold are given up: five standard errors of a sketch.
 SLACK = 0.27
-SKETCHES = "doc_id long, n_shingles long, set_a long, set_b long, sketch array<long>"
+#: A document's print has a bit for each of 1024 remainders of its hashes. Two prints differ in no more bits than the
+#: sets have shingles that only one of them holds, so they rule pairs out without error.
+PRINT = [f"print_{k}" for k in range(16)]
+SKETCHES = "doc_id long, n_shingles long, set_a long, set_b long, sketch array<long>, " + ", ".join(f"{x} long" for x in PRINT)
+
+
+def _print(hashes: np.ndarray) -> np.ndarray:
+    bits = np.zeros(64 * len(PRINT), np.uint8)
+    bits[(hashes % np.uint64(len(bits))).astype(np.int64)] = 1
+    return np.packbits(bits).view(np.int64)
 
 
 def _sketches(size: int):
@@ -44,9 +54,11 @@ def _sketches(size: int):
             least = [s[:SKETCH].view(np.int64) for s in sets]
             offsets = np.concatenate([[0], np.cumsum([len(x) for x in least])]).astype(np.int32)
             values = np.concatenate(least) if least else np.zeros(0, np.int64)
+            prints = np.array([_print(s) for s in sets]).reshape(-1, len(PRINT))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(one, pa.int64()), pa.array(two, pa.int64()), pa.ListArray.from_arrays(offsets, pa.array(values))],
-                names=["doc_id", "n_shingles", "set_a", "set_b", "sketch"])
+                [batch.column(0), pa.array(counts, pa.int64()), pa.array(one, pa.int64()), pa.array(two, pa.int64()), pa.ListArray.from_arrays(offsets, pa.array(values)),
+                 *(pa.array(np.ascontiguousarray(x)) for x in prints.T)],
+                names=["doc_id", "n_shingles", "set_a", "set_b", "sketch", *PRINT])
 
     return run
 
@@ -77,43 +89,43 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
 
 
 def _lists(sets: DataFrame) -> DataFrame:
-    """(value, doc_id): the lists that each document enters, those of its rarest values."""
-    kept = F.least("n_shingles", F.lit(INDEXED))
-    rows = sets.select("doc_id", kept.alias("kept"), F.explode(F.slice("sketch", 1, INDEXED)).alias("value"))
+    """(value, doc_id, alone): the lists that each document enters, those of its rarest values, and how many values only it has."""
+    kept = F.least("n_shingles", F.lit(SKETCH)).cast("int")
+    rows = sets.select("doc_id", kept.alias("kept"), F.explode("sketch").alias("value"))
     common = store(rows.groupBy("value").agg(F.count("*").alias("docs")).where("docs > 1"), "near-dups-common")
-    rows = rows.join(common, "value")
     mine = Window.partitionBy("doc_id")
-    rows = rows.withColumn("alone", F.col("kept") - F.count("*").over(mine)).withColumn(
+    rows = rows.join(common, "value").withColumn("alone", F.col("kept") - F.count("*").over(mine)).withColumn(
         "rank", F.row_number().over(mine.orderBy("docs", "value")))
     need = F.least(F.lit(SHARED), F.ceil(F.col("kept") * PERCENT / 100))
-    return rows.where(F.col("alone") + F.col("rank") <= F.col("kept") - need + 1).select("value", "doc_id")
+    return rows.where(F.col("alone") + F.col("rank") <= F.col("kept") - need + 1).select("value", "doc_id", "alone")
 
 
 def _first_pairs(lists: DataFrame) -> DataFrame:
-    """Each document with the one that it meets most often among chosen members of its lists."""
-    chosen = store(lists.groupBy("value").agg(F.min_by("doc_id", F.xxhash64("doc_id")).alias("b")), "near-dups-chosen")
+    """Each document with the one that it meets most often among the chosen members of its lists."""
+    order = F.shiftleft(F.col("alone").cast("long"), 40) + F.pmod(F.xxhash64("doc_id"), F.lit(2 ** 40))
+    chosen = store(lists.groupBy("value").agg(F.min_by("doc_id", order).alias("b")), "near-dups-chosen")
     met = lists.join(chosen, "value").where("doc_id != b").groupBy(F.col("doc_id").alias("a"), "b").count()
     return met.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
 
 
 def _other_pairs(lists: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs of different groups that share a list and whose sketches are enough alike."""
-    rows = lists.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    mixed = store(rows.groupBy("value").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("value"), "near-dups-mixed")
-    rows = rows.join(mixed, "value")
-    rows = store(rows.join(rows.groupBy("doc_id").agg(F.sort_array(F.collect_list("value")).alias("values")), "doc_id"), "near-dups-lists")
-    sizes = rows.groupBy("value", "component").count()
-    left, right = (sizes.select("value", F.col("component").alias(k), F.col("count").alias(f"n_{k}")) for k in ("small", "large"))
-    meet = left.join(right, "value").where("n_small < n_large or (n_small = n_large and small < large)").select("value", "small", "large")
-    a, b = (rows.select("value", F.col("component").alias(k), F.col("doc_id").alias(n), F.col("values").alias(f"values_{n}")) for k, n in (("small", "a"), ("large", "b")))
-    once = F.array_min(F.array_intersect("values_a", "values_b")) == F.col("value")
-    pairs = meet.join(a, ["value", "small"]).join(b, ["value", "large"]).where(once).select("a", "b")
+    known = sets.select("doc_id", "n_shingles", *PRINT).join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    entered = lists.groupBy("doc_id").agg(F.sort_array(F.collect_list("value")).alias("values"))
+    rows = store(lists.select("value", "doc_id").join(known.join(entered, "doc_id"), "doc_id"), "near-dups-members")
+    largest = store(rows.groupBy("value", "component").count().groupBy("value").agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("groups")).where("groups > 1").select("value", "largest"), "near-dups-mixed")
+    a = store(rows.join(largest, "value").where("component != largest").withColumnsRenamed({"doc_id": "a", **{c: f"{c}_of_a" for c in ("component", "n_shingles", "values", *PRINT)}}), "near-dups-outer")
+    differ = sum((F.bit_count(F.col(f"{c}_of_a").bitwiseXOR(F.col(c))) for c in PRINT), F.lit(0))
+    sizes = 100 * F.least("n_shingles_of_a", "n_shingles") >= PERCENT * F.greatest("n_shingles_of_a", "n_shingles")
+    new = (F.col("component_of_a") != F.col("component")) & ((F.col("component") == F.col("largest")) | (F.col("a") < F.col("doc_id")))
+    alike = (differ * (100 + PERCENT) <= (F.col("n_shingles_of_a") + F.col("n_shingles")) * (100 - PERCENT))
+    once = F.array_min(F.array_intersect("values_of_a", "values")) == a["value"]
+    pairs = store(a.join(rows, (a["value"] == rows["value"]) & new & sizes & alike & once).select("a", F.col("doc_id").alias("b")), "near-dups-candidates")
     for k in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("doc_id").alias(k), F.col("sketch").alias(f"sketch_{k}"), F.col("n_shingles").alias(f"n_{k}")), k)
+        pairs = pairs.join(sets.select(F.col("doc_id").alias(k), F.col("sketch").alias(f"sketch_{k}")), k)
     union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
     both = F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), union)
-    close = 100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")
-    return pairs.where(close & (F.size(both) >= (PERCENT / 100 - SLACK) * F.size(union))).select("a", "b")
+    return pairs.where(F.size(both) >= (PERCENT / 100 - SLACK) * F.size(union)).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -130,6 +142,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     identity = ["n_shingles", "set_a", "set_b"]
     classes = store(sketches.where("n_shingles > 0 and doc_id is not null").groupBy(*identity).agg(F.min("doc_id").alias("first")), "near-dups-classes")
     sets = sketches.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sets = store(sets, "near-dups-sets")
     lists = store(_lists(sets), "near-dups-lists")
     links = _verified(store(_first_pairs(lists), "near-dups-pairs"), docs, WORDS, PERCENT)
     groups = connected_components(links)

@@ -67,8 +67,8 @@ class Words:
             if b - a >= size:
                 out.append(np.unique(joined[a:b - size + 1]))
             else:
-                few = np.uint64(b - a)
-                for w in words[a:b]:
-                    few = np.multiply(few, factor) + w
-                out.append(mix(np.array([few])) >> np.uint64(1) if b > a else np.zeros(0, np.uint64))
+                few = np.full(min(1, b - a), b - a, np.uint64)
+                for k in range(a, b):
+                    few = few * factor + words[k:k + 1]
+                out.append(mix(few) >> np.uint64(1))
         return out
