@@ -6,6 +6,13 @@ import numpy as np
 import pyarrow as pa
 
 
+def parts(batches, rows: int = 500):
+    """Batches in parts of so many rows, so that what is made from them stays small."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def utf8(column) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a text column, and where each row begins (one more than rows).
 

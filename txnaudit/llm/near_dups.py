@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from txnaudit.llm.arrow import utf8
+from txnaudit.llm.arrow import parts, utf8
 from txnaudit.llm.shingles import Words
 from txnaudit.llm.storage import divide, store
 from txnaudit.operators.components import connected_components
@@ -47,7 +47,7 @@ def _print(hashes: np.ndarray) -> np.ndarray:
 def _sketches(size: int):
     def run(batches):
         words = Words()
-        for batch in batches:
+        for batch in parts(batches):
             sets = words.shingles(*utf8(batch.column(1)), size)
             whole = [(len(s), int(s.sum().view(np.int64)), int(np.bitwise_xor.reduce(s * (s | np.uint64(1))).view(np.int64)) if len(s) else 0) for s in sets]
             counts, one, two = zip(*whole, strict=True) if whole else ((), (), ())
@@ -68,7 +68,7 @@ def _alike(size: int, percent: int):
 
     def run(batches):
         words = Words()
-        for batch in batches:
+        for batch in parts(batches):
             keep = []
             for a, b in zip(words.shingles(*utf8(batch.column(2)), size), words.shingles(*utf8(batch.column(3)), size), strict=True):
                 both = len(np.intersect1d(a, b, assume_unique=True))

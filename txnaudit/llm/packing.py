@@ -47,10 +47,10 @@ def _tokenized(tokenizer_json: str, end_id: int, size: int):
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             ids_of, texts = batch.column(0).to_pylist(), batch.column(1)
-            for at in range(0, len(batch), 500):
+            for at in range(0, len(batch), 200):
                 out = []
-                cut = [_words(x or "") for x in texts.slice(at, 500).to_pylist()]
-                for doc_id, ids in zip(ids_of[at:at + 500], words.ids(cut), strict=True):
+                cut = [_words(x or "") for x in texts.slice(at, 200).to_pylist()]
+                for doc_id, ids in zip(ids_of[at:at + 200], words.ids(cut), strict=True):
                     n = len(ids) // 4 + 1
                     ids += end
                     first = (n - 1) % size + 1

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnaudit.llm.arrow import utf8
+from txnaudit.llm.arrow import parts, utf8
 from txnaudit.llm.shingles import Words
 from txnaudit.llm.storage import fresh
 
@@ -109,7 +109,7 @@ def fit(found: np.ndarray, values: np.ndarray, begins: np.ndarray, labels: np.nd
 
 def _featured(batches):
     words = Words()
-    for batch in batches:
+    for batch in parts(batches):
         found, values, begins = features(words, *utf8(batch.column(0)))
         begins = begins.astype(np.int32)
         yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(begins, pa.array(found)), pa.ListArray.from_arrays(begins, pa.array(values)), batch.column(1)], names=["found", "values", "label"])
@@ -137,9 +137,9 @@ def train(docs: DataFrame, labels: DataFrame) -> Machine:
 def _scorer(machine: Machine):
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        if not len(texts):
-            return pa.array([], pa.float64())
-        return pa.array(1 / (1 + np.exp(-machine.logits(*features(Words(), *utf8(texts)))[0])))
+        words = Words()
+        found = [machine.logits(*features(words, *utf8(texts.slice(at, 500))))[0] for at in range(0, len(texts), 500)]
+        return pa.array(1 / (1 + np.exp(-np.concatenate([*found, np.zeros(0)]))))
 
     return score
 

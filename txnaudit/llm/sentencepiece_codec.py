@@ -160,8 +160,8 @@ def _encoded(model: bytes, text: str):
     def run(batches):
         codec = Codec(model)
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
+            for at in range(0, len(batch), 200):
+                part = batch.slice(at, 200)
                 ids, same = codec.encode([t or "" for t in part.column(text).to_pylist()])
                 offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
                 values = np.concatenate([*ids, np.zeros(0, "<u4")]).astype(np.int32)

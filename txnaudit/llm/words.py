@@ -10,7 +10,7 @@ from array import array
 from collections.abc import Callable, Iterable
 
 #: Distinct words kept at once; beyond that the memory of words starts anew.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 200_000
 
 
 class WordIds:
