@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnaudit.llm.storage import divide, fresh, store
+from txnaudit.llm.storage import divide, fresh, release, store
 
 RUN = 2
 
@@ -46,7 +46,9 @@ def repeated_lines(docs: DataFrame, run: int = RUN) -> DataFrame:
                    .select("doc_id", "r.line", F.xxhash64("r.run").alias("a"), F.xxhash64(F.lit(1), "r.run").alias("b")), "lines-places")
     earliest = store(places.groupBy("a", "b").agg(F.min(F.struct("doc_id", "line")).alias("first")), "lines-earliest")
     later = places.join(earliest, ["a", "b"]).where(F.struct("doc_id", "line") > F.col("first"))
-    return later.select("doc_id", F.explode(F.sequence("line", F.col("line") + run - 1)).alias("line")).groupBy("doc_id").agg(F.collect_set("line").alias("gone"))
+    gone = store(later.select("doc_id", F.explode(F.sequence("line", F.col("line") + run - 1)).alias("line")).groupBy("doc_id").agg(F.collect_set("line").alias("gone")), "lines-gone")
+    release(marks, again, places, earliest)
+    return gone
 
 
 def remove_repeated_lines(docs: DataFrame, run: int = RUN) -> DataFrame:
@@ -57,7 +59,7 @@ def remove_repeated_lines(docs: DataFrame, run: int = RUN) -> DataFrame:
     `n_removed`. Ids must be unique; equal rows count as one document. Rows without an id stay as they are.
     """
     gone, n_lines, n_removed = fresh(docs, "_gone"), fresh(docs, "n_lines"), fresh(docs, "n_removed")
-    found = store(repeated_lines(docs, run), "lines-gone").withColumnRenamed("gone", gone)
+    found = repeated_lines(docs, run).withColumnRenamed("gone", gone)
     near, far = divide(docs, found, "doc_id")
     rest = [c for c in docs.columns if c != "text"]
     lines = _lines(F.col("text"))

@@ -25,7 +25,7 @@ from pyspark.sql.window import Window
 
 from txnaudit.llm.arrow import parts, utf8
 from txnaudit.llm.shingles import Words
-from txnaudit.llm.storage import divide, store
+from txnaudit.llm.storage import divide, release, store
 from txnaudit.operators.components import connected_components
 
 WORDS, PERCENT = 5, 75
@@ -125,6 +125,7 @@ def _other_pairs(lists: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFr
         pairs = pairs.join(sets.select(F.col("doc_id").alias(k), F.col("sketch").alias(f"sketch_{k}")), k)
     union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
     both = F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), union)
+    release(rows, largest, a)
     return pairs.where(F.size(both) >= (PERCENT / 100 - SLACK) * F.size(union)).select("a", "b")
 
 
@@ -147,6 +148,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = _verified(store(_first_pairs(lists), "near-dups-pairs"), docs, WORDS, PERCENT)
     groups = connected_components(links)
     more = _verified(store(_other_pairs(lists, groups, sets), "near-dups-pairs"), docs, WORDS, PERCENT)
+    release(sets, lists)
     groups = connected_components(links.unionByName(more)).withColumnRenamed("node", "first")
     component = classes.join(groups, "first", "left").select(*identity, F.coalesce("component", "first").alias("component"))
     found = F.coalesce(F.when(F.col("doc_id").isNotNull(), F.col("component")), F.col("doc_id"))

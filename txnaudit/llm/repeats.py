@@ -30,13 +30,13 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from txnaudit.llm.arrow import spans, utf8
 from txnaudit.llm.hashing import BASES, Rolling, sliding
-from txnaudit.llm.storage import divide, fresh, store
+from txnaudit.llm.storage import divide, fresh, release, store
 
 LENGTH = 400
 #: Window starts that a position stands for, round by round.
 WIDTHS = (128, 16, 1)
 #: Bytes that are hashed at once.
-CHUNK = 1_000_000
+CHUNK = 250_000
 
 #: A stretch of window starts: it ends at byte `spot`, `low` bytes before the chosen
 #: position; `before` and `after` reach from there over all of its windows.
@@ -117,15 +117,17 @@ def _split(length: int, had: int, width: int):
 
 
 def _judge(nodes: DataFrame) -> DataFrame:
-    """Nodes with a partner: whether they are settled, and whether they go on."""
+    """Nodes with a partner: whether they are settled, and whether they go on. The nodes are released."""
     place = F.xxhash64("doc_id", "spot")
     shared = store(nodes.groupBy("core").agg(F.min(place).alias("a"), F.max(place).alias("b"), (F.min("wide") != F.max("wide")).alias("mixed"))
                    .where("a != b").select("core", "mixed"), "repeats-shared")
     live = store(nodes.join(shared, "core"), "repeats-live")
     whole = store(live.groupBy("core", "wide").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b").select("core", "wide", "a"), "repeats-whole")
-    return live.join(whole, ["core", "wide"], "left").select(
+    judged = store(live.join(whole, ["core", "wide"], "left").select(
         "doc_id", "spot", "low", "before", "after", F.col("a").isNotNull().alias("settled"),
-        (F.col("mixed") & (F.col("a").isNull() | (F.col("a") == place))).alias("open"))
+        (F.col("mixed") & (F.col("a").isNull() | (F.col("a") == place))).alias("open")), "repeats-judged")
+    release(nodes, shared, live, whole)
+    return judged
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -140,7 +142,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     nodes = store(docs.where(F.octet_length("text") >= length).mapInArrow(_anchors(length, widths[0]), NODES), "repeats-nodes")
     found = None
     for had, width in zip(widths, [*widths[1:], 0], strict=True):
-        judged = store(_judge(nodes), "repeats-judged")
+        judged = _judge(nodes)
         settled = judged.where("settled").select("doc_id", (F.col("spot") - F.col("before")).alias("begins"), (F.col("spot") + F.col("after")).alias("ends"))
         found = settled if found is None else found.unionByName(settled)
         if width:

@@ -7,7 +7,7 @@ import numpy as np
 from txnaudit.llm.hashing import Rolling, mix
 
 #: Bytes that are hashed at once.
-CHUNK = 1_000_000
+CHUNK = 250_000
 #: Bytes that part words: the blank, and the tab to the carriage return.
 BLANK = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 LOWER = np.arange(256, dtype=np.uint8)

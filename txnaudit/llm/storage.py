@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,11 +13,24 @@ from txnaudit.session import new_work_dir
 BUCKETS = 2 ** 18
 
 
+#: Folders that `store` made in this process, by the tables that it returned.
+_FOLDERS: WeakKeyDictionary = WeakKeyDictionary()
+
+
 def store(df: DataFrame, purpose: str) -> DataFrame:
     """Write a table to the shared folder and read it back, which cuts its lineage."""
     path = new_work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    _FOLDERS[stored] = path
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Delete tables that `store` returned, once nothing will read them any more."""
+    for df in stored:
+        path = df.sparkSession._jvm.org.apache.hadoop.fs.Path(_FOLDERS.pop(df))
+        path.getFileSystem(df.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
 def _bucket(key: Column) -> Column:
