@@ -19,6 +19,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    # Texts can be long: small batches keep Python workers small.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 
