@@ -20,17 +20,3 @@ REVIEWS = "exception_reviews"
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one named input table from a folder of Parquet datasets."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than the cluster has cores.
-
-    A table stored as one large row group is read by one task, and so is all
-    per-row work before the first shuffle. When the scan has fewer splits
-    than the default parallelism, rows are redistributed evenly first; a scan
-    that already has enough splits (any table of real size) is left as is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
