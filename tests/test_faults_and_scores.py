@@ -6,7 +6,6 @@ import os
 from pyspark.sql import functions as F
 
 from txnaudit.operators import scoring as SC
-from txnaudit.operators.normalize import normalize
 from txnaudit.operators import synthetic as SY
 from txnaudit.plans import queries as Q
 from txnaudit.schemas import RAW_COLUMNS
@@ -39,22 +38,3 @@ def test_confirmation_model_auc(spark, data_root):
     assert scored.count() == inp.reviews.count()
     assert scored.where((F.col("p_confirmed") < 0) | (F.col("p_confirmed") > 1)).count() == 0
     assert SC.holdout_auc(scored) >= 0.75
-
-
-def test_generated_transactions(spark):
-    days = ["2026-05-01", "2026-05-02"]
-    a = SY.generate_transactions(spark, days, 500, seed=3)
-    b = SY.generate_transactions(spark, days, 500, seed=3).repartition(7)
-    assert sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
-    pdf = a.toPandas()
-    assert list(pdf.columns) == RAW_COLUMNS
-    assert pdf.groupby("ingested_date").size().to_dict() == {d: 500 for d in days}
-    assert pdf.transaction_id.is_unique
-    assert pdf.vendor_id.str.match(r"^V000[0-5]\d$").all()
-    assert pdf.amount.between(10, 15000).all()
-    high = pdf[pdf.amount > 5000]
-    low = pdf[pdf.amount <= 5000]
-    assert (high.approval_status == "APPROVED").mean() > (low.approval_status == "APPROVED").mean()
-    typed = normalize(a)
-    assert typed.count() == 1000
-    assert typed.where(F.col("created_at").isNull() | F.col("posting_date").isNull()).count() == 0

@@ -60,71 +60,3 @@ def inject_faults(raw: DataFrame, rate: float = 0.10, seed: int = 0) -> DataFram
     out = [F.when(F.coalesce(faulted[c], F.lit(False)), changes[c]).otherwise(F.col(c)).alias(c)
            if c in changes else F.col(c) for c in RAW_COLUMNS]
     return df.select(*out, "fault")
-
-
-# Value domains of generated transactions: general-ledger accounts, source
-# systems, and the vendor / cost-center code ranges.
-GL_ACCOUNTS = ["600100", "600200", "610000", "620000", "700100", "710500"]
-SOURCE_SYSTEMS = ["SAP", "ARIBA", "MANUAL"]
-VENDOR_COUNT = 50
-COST_CENTER_FIRST, COST_CENTER_COUNT = 100, 40
-AMOUNT_MIN, AMOUNT_MAX = 10.0, 15000.0
-
-
-def _draw(seed: int, field: str, row: Column) -> Column:
-    """Uniform [0, 1) from the first eight hex digits of md5(seed:field:row)."""
-    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit(field), row.cast("string")))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / float(16 ** 8)
-
-
-def _pick(values: list[str], u: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(v) for v in values]),
-                        (F.floor(u * len(values)) + 1).cast("int"))
-
-
-def generate_transactions(spark, dates, rows_per_day: int, currency: str = "CAD",
-                          threshold=5000, seed: int = 0) -> DataFrame:
-    """Raw transactions for test runs: ``rows_per_day`` rows for each date.
-
-    Built from ``spark.range`` with every value drawn from a hash of the seed,
-    the field and the row number, so the output is the same on any cluster
-    and partitioning and the work spreads over all tasks. Amounts are uniform
-    between 10 and 15000 with two decimals; amounts above the threshold are
-    approved three times in four, others one time in two. Plant faults with
-    :func:`inject_faults`.
-    """
-    dates = [str(d) for d in dates]
-    n = len(dates) * rows_per_day
-    rid = F.col("id")
-    day = F.element_at(F.array(*[F.lit(d) for d in dates]),
-                       (F.floor(rid / rows_per_day) + 1).cast("int"))
-    h = F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit("id"), rid.cast("string")))
-    uuid = F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
-                       F.substring(h, 17, 4), F.substring(h, 21, 12))
-    amount = F.round(F.lit(AMOUNT_MIN) + _draw(seed, "amount", rid) * (AMOUNT_MAX - AMOUNT_MIN), 2)
-    approve_p = F.when(amount > float(threshold), F.lit(0.75)).otherwise(F.lit(0.5))
-    seconds = F.floor(_draw(seed, "time", rid) * 86400).cast("int")
-    created = F.concat(day, F.lit("T"), F.lpad((seconds / 3600).cast("int").cast("string"), 2, "0"),
-                       F.lit(":"), F.lpad(((seconds % 3600) / 60).cast("int").cast("string"), 2, "0"),
-                       F.lit(":"), F.lpad((seconds % 60).cast("string"), 2, "0"), F.lit("."),
-                       F.lpad(F.floor(_draw(seed, "micros", rid) * 1e6).cast("int").cast("string"),
-                              6, "0"))
-    rows = spark.range(n).select(
-        uuid.alias("transaction_id"),
-        day.alias("posting_date"),
-        F.format_string("V%05d", (F.floor(_draw(seed, "vendor", rid) * VENDOR_COUNT) + 1)
-                        .cast("int")).alias("vendor_id"),
-        amount.alias("amount"),
-        F.lit(currency).alias("currency"),
-        F.format_string("CC%04d", (F.floor(_draw(seed, "cost_center", rid) * COST_CENTER_COUNT)
-                                   + COST_CENTER_FIRST).cast("int")).alias("cost_center"),
-        _pick(GL_ACCOUNTS, _draw(seed, "gl", rid)).alias("gl_account"),
-        F.concat(F.lit("INV-"), F.upper(F.substring(
-            F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit("invoice"), rid.cast("string"))), 1, 10)))
-        .alias("invoice_id"),
-        F.when(_draw(seed, "approval", rid) < approve_p, F.lit("APPROVED"))
-        .otherwise(F.lit("PENDING")).alias("approval_status"),
-        _pick(SOURCE_SYSTEMS, _draw(seed, "source", rid)).alias("source_system"),
-        created.alias("created_at"),
-        day.alias("ingested_date"))
-    return rows.select(*RAW_COLUMNS)
