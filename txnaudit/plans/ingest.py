@@ -33,7 +33,8 @@ def load_lines(wh: Warehouse, lines: DataFrame, mode: str = "append") -> dict:
     raw = L.to_raw(L.bind_columns(classified))
     wh.ensure_tables(["raw_transactions"])
     if mode == "replace":
-        result = wh.replace_days("raw_transactions", raw)
+        days = [r[0] for r in lines.select(L.file_day().alias("day")).distinct().collect() if r[0]]
+        result = wh.replace_days("raw_transactions", raw, days)
     else:
         result = wh.append("raw_transactions", raw)
     per_file = L.bind_columns(classified).groupBy("file_name").agg(

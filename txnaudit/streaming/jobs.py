@@ -49,7 +49,7 @@ def start_landing_ingest(spark: SparkSession, files_glob: str, landing_root: str
     landed under ``raw_path`` (read them with :func:`landed_raw`), blank and
     malformed lines under ``quarantine_path``.
     """
-    reader = spark.readStream
+    reader = spark.readStream.option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.text(files_glob).select("value", "_metadata")
