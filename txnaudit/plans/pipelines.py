@@ -102,8 +102,8 @@ def alert_run(wh: Warehouse, days: Iterable | None = None, percent: float = 5.0,
     top = S.top_issues(S.issue_counts(exceptions), k)
     alerts = A.alert_messages(summary, gate, top)
     wh.ensure_tables(["alerts"])
-    all_days = days if days is not None else None
-    wh.replace_days("alerts", alerts, all_days)
+    judged = days if days is not None else [r[0] for r in summary.select("run_date").distinct().collect()]
+    wh.replace_days("alerts", alerts, judged)
     stored = wh.read("alerts")
     if days is not None:
         stored = stored.where(F.col("run_date").isin([date_literal(d) for d in days]))
