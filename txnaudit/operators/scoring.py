@@ -1,7 +1,8 @@
 """Learning which exceptions reviewers confirm, with Spark ML.
 
 Each review becomes one feature row: its control (one-hot), whether that
-control actually fires on a typed row carrying the reviewed id, and simple
+control fires on a typed row carrying the reviewed id (left out for duplicate
+invoices, which depend on other transactions), and simple
 facts about those rows (count, amount, known vendor and cost center, days).
 A regularized logistic regression over the control, the per-control
 evidence and the row facts is fitted on decided reviews outside the holdout
@@ -23,16 +24,13 @@ from txnaudit.operators import rules as R
 
 NUMERIC_FEATURES = ["evidence", "fired", "rows", "log_amount", "vendor_known", "cost_center_known", "days",
                     "null_fields", "approved", "pending", "non_positive", "vendor_missing",
-                    "invoice_missing", "other_currency", "invoice_reuse", "posting_lag",
+                    "invoice_missing", "other_currency", "placeholder", "posting_lag",
                     "posting_missing"]
 
 
 def row_facts(typed: DataFrame, vendors: DataFrame, cost_centers: DataFrame,
               default_currency: str = "CAD") -> DataFrame:
     """Per non-NULL transaction_id: facts about the typed rows carrying it."""
-    reuse = typed.where(F.col("invoice_id").isNotNull()).groupBy("invoice_id").agg(
-        F.log1p(F.count(F.lit(1)).cast("double")).alias("_reuse"))
-    typed = typed.join(reuse, "invoice_id", "left")
     t = R.attach_membership(typed, vendors, "vendor_id", R.VENDOR_KNOWN)
     t = R.attach_membership(t, cost_centers, "cost_center", R.COST_CENTER_KNOWN)
     nulls = sum(F.col(c).isNull().cast("int") for c in R.REQUIRED_COLUMNS)
@@ -49,14 +47,14 @@ def row_facts(typed: DataFrame, vendors: DataFrame, cost_centers: DataFrame,
         F.max(F.col("vendor_id").isNull().cast("double")).alias("vendor_missing"),
         F.max(F.col("invoice_id").isNull().cast("double")).alias("invoice_missing"),
         F.max((F.col("currency") != default_currency).cast("double")).alias("other_currency"),
-        F.max(F.col("_reuse")).alias("invoice_reuse"),
+        F.max((~F.col("invoice_id").rlike("[0-9]")).cast("double")).alias("placeholder"),
         F.max(F.datediff("ingested_date", "posting_date").cast("double")).alias("posting_lag"),
         F.max(F.col("posting_date").isNull().cast("double")).alias("posting_missing"))
 
 
 def review_features(reviews: DataFrame, exceptions: DataFrame, facts: DataFrame) -> DataFrame:
     """One row per review with label (NULL while pending) and features."""
-    fired = exceptions.where(F.col("transaction_id").isNotNull()).select(
+    fired = exceptions.where(F.col("transaction_id").isNotNull() & (F.col("rule_name") != "DUPLICATE_INVOICE")).select(
         "transaction_id", "rule_name").distinct().withColumn("fired", F.lit(1.0))
     f = (reviews.join(fired, ["transaction_id", "rule_name"], "left")
          .join(facts, "transaction_id", "left"))
@@ -69,13 +67,13 @@ def review_features(reviews: DataFrame, exceptions: DataFrame, facts: DataFrame)
 
 # The fact each control is about, for the review of that control: a control
 # can be right about a row even where its exact condition did not fire (an
-# approval is pending below the threshold, an invoice number is a reused
-# placeholder on another day).
+# approval is pending below the threshold, an invoice number without digits is
+# a placeholder).
 def evidence():
     rule = F.col("rule_name")
     return (F.when(rule == "REQUIRED_FIELDS", (F.col("null_fields") > 0).cast("double"))
             .when(rule == "POSITIVE_AMOUNT", F.col("non_positive"))
-            .when(rule == "DUPLICATE_INVOICE", F.col("invoice_reuse"))
+            .when(rule == "DUPLICATE_INVOICE", F.col("placeholder"))
             .when(rule == "VALID_VENDOR", 1 - F.col("vendor_known"))
             .when(rule == "VALID_COST_CENTER", 1 - F.col("cost_center_known"))
             .when(rule == "APPROVAL_REQUIRED", F.greatest("pending", 1 - F.col("approved")))
