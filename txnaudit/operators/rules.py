@@ -18,6 +18,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
@@ -255,7 +256,7 @@ def predicate_is_valid(spark, predicate: str) -> bool:
     try:
         dtype = probe.select(F.expr(predicate).alias("p")).schema["p"].dataType
         probe.where(F.expr(predicate)).schema
-    except Exception:
+    except (ParseException, AnalysisException):
         return False
     return isinstance(dtype, BooleanType)
 
