@@ -123,3 +123,9 @@ def test_vendor_anomaly_scores_flag_a_spike(spark):
     assert out[("V1", "2026-01-07")].anomalous is True
     assert not any(r.anomalous for k, r in out.items() if k != ("V1", "2026-01-07"))
     assert out[("V2", "2026-01-01")].score is None
+
+
+def test_a_long_chain_of_vendors_is_one_cluster(spark):
+    rows = [(f"T{k}-{j}", f"V{k + j:04d}", f"I{k}", 1.0, "2026-01-01") for k in range(200) for j in (0, 1)]
+    got = M.vendor_clusters(_typed(spark, rows)).collect()
+    assert len(got) == 201 and {(r.cluster_id, r.cluster_size) for r in got} == {("V0000", 201)}

@@ -3,8 +3,7 @@
 None of these forms all pairs within a group. One-edit invoice pairs are
 found through shared deletion keys (every string and its one-character
 deletions), which two spellings at edit distance 1 always share, and are then
-verified exactly. Vendor clusters are connected components computed by
-iterative label propagation over star edges (each invoice links its vendors
+verified exactly. Vendor clusters are connected components over star edges (each invoice links its vendors
 to one root vendor, not to each other).
 """
 
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnaudit.functions.text import name_key
+from txnaudit.operators.components import connected_components
 from txnaudit.schemas import AMOUNT_TYPE
 
 
@@ -31,7 +31,8 @@ def edit_distance_pairs(typed: DataFrame) -> DataFrame:
                  .groupBy(F.col("ingested_date").alias("run_date"), "vendor_id", "invoice_id")
                  .agg(F.count(F.lit(1)).alias("rows")))
     keyed = spellings.select("run_date", "vendor_id", "invoice_id", "rows",
-                             F.explode(_deletion_keys(F.col("invoice_id"))).alias("key"))
+                             F.explode(F.transform(
+                                 _deletion_keys(F.col("invoice_id")), lambda k: F.xxhash64(k))).alias("key"))
     a = keyed.select("run_date", "vendor_id", "key", F.col("invoice_id").alias("invoice_a"),
                      F.col("rows").alias("rows_a"))
     b = keyed.select("run_date", "vendor_id", "key", F.col("invoice_id").alias("invoice_b"),
@@ -41,16 +42,13 @@ def edit_distance_pairs(typed: DataFrame) -> DataFrame:
     pairs = cand.select("run_date", "vendor_id", "invoice_a", "invoice_b", "rows_a",
                         "rows_b").dropDuplicates(["run_date", "vendor_id", "invoice_a",
                                                   "invoice_b"])
-    return pairs.where(F.levenshtein("invoice_a", "invoice_b") == 1)
+    return pairs.where(F.levenshtein("invoice_a", "invoice_b", 1) == 1)
 
 
 def vendor_clusters(typed: DataFrame, max_vendors: int = 20) -> DataFrame:
     """(vendor_id, cluster_id, cluster_size) for vendors linked through shared
     invoice numbers; invoices used by more than ``max_vendors`` codes are
     ignored as placeholders. cluster_id is the smallest code of the cluster."""
-    spark = typed.sparkSession
-    from txnaudit.session import shared_dir
-    shared_dir(spark)
     pairs = typed.where(F.col("vendor_id").isNotNull() & F.col("invoice_id").isNotNull()).select(
         "vendor_id", "invoice_id").distinct()
     per_invoice = pairs.groupBy("invoice_id").agg(
@@ -58,24 +56,10 @@ def vendor_clusters(typed: DataFrame, max_vendors: int = 20) -> DataFrame:
     linked = per_invoice.where((F.col("nv") >= 2) & (F.col("nv") <= max_vendors))
     star = pairs.join(linked, "invoice_id").where(F.col("vendor_id") != F.col("root")).select(
         F.col("vendor_id").alias("src"), F.col("root").alias("dst"))
-    edges = star.unionByName(star.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    edges = edges.distinct().checkpoint(eager=True)
-    labels = edges.select(F.col("src").alias("v")).distinct().withColumn("label", F.col("v"))
-    labels = labels.checkpoint(eager=True)
-    while True:
-        incoming = edges.join(labels.select(F.col("v").alias("src"), "label"), "src").groupBy(
-            F.col("dst").alias("v")).agg(F.min("label").alias("nl"))
-        updated = labels.join(incoming, "v", "left").select(
-            "v", F.least("label", F.coalesce("nl", "label")).alias("label"),
-            (F.col("nl") < F.col("label")).alias("_changed"))
-        updated = updated.checkpoint(eager=True)
-        changed = updated.where(F.col("_changed")).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    size = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(size, "label").select(F.col("v").alias("vendor_id"),
-                                             F.col("label").alias("cluster_id"), "cluster_size")
+    labels = connected_components(star, "src", "dst")
+    size = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(size, "component").select(F.col("node").alias("vendor_id"),
+                                                 F.col("component").alias("cluster_id"), "cluster_size")
 
 
 def vendor_name_collisions(vendors: DataFrame) -> DataFrame:
