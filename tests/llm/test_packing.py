@@ -9,7 +9,7 @@ from pathlib import Path
 import numpy as np
 from tokenizers import Tokenizer
 
-from txnaudit.llm.packing import pack_documents, plan
+from txnaudit.llm.packing import _encoder, pack_documents, plan
 
 
 def first_fit_decreasing(lengths, size):
@@ -66,6 +66,15 @@ def test_pieces_hold_the_tokenizers_ids(spark, data_root):
     assert len(sequences) <= -(-sum(covered.values()) // 2048) * 1.01 + 1
 
 
+def test_every_character_splits_as_in_the_tokenizer():
+    text = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text()
+    tokenizer, encode = Tokenizer.from_str(text), _encoder(text)
+    around = [f"a{c}1 {c} .{c}b  {c}{c}" for c in map(chr, range(0x110000)) if not "\ud800" <= c <= "\udfff"]
+    texts = ["".join(around[k:k + 500]) for k in range(0, len(around), 500)] + [" " * 1_500_000 + "x", "a" * 200_000, " \n" * 9]
+    for one, other in zip(texts, tokenizer.encode_batch(texts, add_special_tokens=False), strict=True):
+        assert encode(one).tolist() == other.ids
+
+
 def test_an_empty_table(spark):
     text = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text()
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), text).count() == 0

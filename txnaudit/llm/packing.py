@@ -14,9 +14,10 @@ of its length.
 
 from __future__ import annotations
 
-import re
+import json
 import zlib
 from bisect import bisect_left, insort
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -24,53 +25,71 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from txnaudit.llm.arrow import parts
 from txnaudit.llm.storage import store
-from txnaudit.llm.words import WordIds
 
 SEQUENCE = 2048
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 #: Parts in which the documents of one length are numbered.
 PARTS = 64
-#: A blank between two white spaces, where a byte-level tokenizer may join words.
-JOINED = re.compile(r"[\s\x85] [\s\x85]|[\x1c-\x1f]")
+#: How a byte-level tokenizer splits a text before it merges bytes.
+SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+
+
+def _encoder(tokenizer_json: str) -> Callable[[str], np.ndarray]:
+    """From a text to the ids that the tokenizer gives it; names of special tokens are plain text.
+
+    The merges of a plain byte-level tokenizer run in tiktoken, which gives the same ids in a
+    third of the time. Other tokenizers, and texts with about a million white spaces in a row,
+    too many for its regular expressions, go to the tokenizers library.
+    """
+    from tiktoken import Encoding
+    from tokenizers import Tokenizer
+
+    tokenizer, spec = Tokenizer.from_str(tokenizer_json), json.loads(tokenizer_json)
+    tokenizer.encode_special_tokens = True
+
+    def plain(text: str) -> np.ndarray:
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    splits, model, added = spec["pre_tokenizer"] or {}, spec["model"], spec["added_tokens"]
+    if (splits.get("type"), splits.get("add_prefix_space"), splits.get("use_regex", True), model["type"]) != ("ByteLevel", False, True, "BPE") \
+            or spec["normalizer"] or not all(x["special"] for x in added):
+        return plain
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = sorted(set(range(0x100)) - set(visible))
+    byte = {chr(b): b for b in visible} | {chr(0x100 + k): b for k, b in enumerate(hidden)}
+    special = {x["content"] for x in added}
+    ranks = {bytes(map(byte.__getitem__, token)): k for token, k in model["vocab"].items() if token not in special}
+    merges = Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def fast(text: str) -> np.ndarray:
+        try:
+            return merges.encode_to_numpy(text, disallowed_special=())
+        except ValueError:
+            return plain(text)
+
+    return fast
 
 
 def _tokenized(tokenizer_json: str, end_id: int, size: int):
     """Pieces of each document, from a byte-level tokenizer's ids and an end mark."""
 
     def run(batches):
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.encode_special_tokens = True
-        words = WordIds(lambda new: (x.ids for x in tokenizer.encode_batch_fast(new, add_special_tokens=False)))
-        end = np.array([end_id], "<u4").tobytes()
-        for batch in batches:
-            ids_of, texts = batch.column(0).to_pylist(), batch.column(1)
-            for at in range(0, len(batch), 200):
-                out = []
-                cut = [_words(x or "") for x in texts.slice(at, 200).to_pylist()]
-                for doc_id, ids in zip(ids_of[at:at + 200], words.ids(cut), strict=True):
-                    n = len(ids) // 4 + 1
-                    ids += end
-                    first = (n - 1) % size + 1
-                    edges = [0, *range(first, n + 1, size)]
-                    out += [(doc_id, k, a, b - a, zlib.crc32(ids[4 * a:4 * b])) for k, (a, b) in enumerate(zip(edges, edges[1:], strict=False))]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, kind) for x, kind in zip(zip(*out, strict=True), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()), strict=True)],
-                    names=["doc_id", "piece", "start", "length", "ids_crc32"])
+        encode = _encoder(tokenizer_json)
+        for batch in parts(batches, 200):
+            out = []
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                ids = np.append(encode(text or ""), np.uint32(end_id)).astype("<u4")
+                edges = [0, *range((len(ids) - 1) % size + 1, len(ids) + 1, size)]
+                out += [(doc_id, k, a, b - a, zlib.crc32(ids[a:b])) for k, (a, b) in enumerate(zip(edges, edges[1:], strict=False))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x, kind) for x, kind in zip(zip(*out, strict=True), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()), strict=True)],
+                names=["doc_id", "piece", "start", "length", "ids_crc32"])
 
     return run
 
 
-def _words(text: str) -> list[str]:
-    """Parts that a byte-level tokenizer encodes one by one: a blank begins each but the first."""
-    if JOINED.search(text):
-        return [text]
-    first, *rest = text.split(" ")
-    return [first, *(" " + x for x in rest)]
-
-
 def tokenized_pieces(docs: DataFrame, tokenizer_json: str, end_id: int = 0, size: int = SEQUENCE) -> DataFrame:
     """One row per piece of each document: its place among the document's ids, and their CRC-32.
 
