@@ -129,3 +129,12 @@ def test_a_long_chain_of_vendors_is_one_cluster(spark):
     rows = [(f"T{k}-{j}", f"V{k + j:04d}", f"I{k}", 1.0, "2026-01-01") for k in range(200) for j in (0, 1)]
     got = M.vendor_clusters(_typed(spark, rows)).collect()
     assert len(got) == 201 and {(r.cluster_id, r.cluster_size) for r in got} == {("V0000", 201)}
+
+
+def test_outliers_keep_all_nine_decimals(spark):
+    amounts = [Decimal("100.000000001") + Decimal(k % 5) / 10 ** 9 for k in range(24)] + [Decimal("100.000001"), Decimal("1e27")]
+    rows = [(f"T{k}", "V1", a) for k, a in enumerate(amounts)]
+    typed = spark.createDataFrame(rows, "transaction_id string, vendor_id string, amount decimal(38,9)").selectExpr(
+        "*", "date'2026-01-01' as ingested_date")
+    got = {r.transaction_id: (r.vendor_median, r.vendor_mad) for r in M.amount_outliers(typed).collect()}
+    assert got == {"T24": (100.000000003, 1e-9), "T25": (100.000000003, 1e-9)}

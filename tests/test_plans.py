@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from txnaudit.operators import rules as R
-from txnaudit.operators.normalize import normalize
+from txnaudit.operators.normalize import normalize, raw_of_dates
 from txnaudit.plans.validation import validate_run_dates
 from txnaudit.sources.warehouse import Warehouse
 
@@ -62,3 +62,12 @@ def test_row_level_controls_scan_once(spark, data_root):
     flagged = R.flag_rows(typed, [R.required(), R.positive(), R.approval()], vendors, ccs)
     plan = _plan(flagged)
     assert plan.count("FileScan parquet") == 1
+
+
+def test_days_of_raw_are_filtered_in_the_scan(spark, scratch):
+    rows = [(str(k), day) for k, day in enumerate(["2026-04-01", "2026-4-1", " 2026-04-01", "2026-04-02", None])]
+    spark.createDataFrame(rows, "transaction_id string, ingested_date string").write.parquet(f"{scratch}/raw")
+    found = raw_of_dates(spark.read.parquet(f"{scratch}/raw"), ["2026-04-01"])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "In(ingested_date" in plan.split("PushedFilters")[1]
+    assert sorted(r.transaction_id for r in found.collect()) == ["0", "1", "2"]

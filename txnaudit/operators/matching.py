@@ -75,8 +75,10 @@ def vendor_name_collisions(vendors: DataFrame) -> DataFrame:
 
 
 # Greenwald-Khanna accuracy used to bracket the middle ranks: the bracket
-# holds about 4 / accuracy of a group's rows.
-MEDIAN_BRACKET_ACCURACY = 1_000_000
+# holds about 4 / accuracy of a group's rows, and the sketch a small multiple of accuracy.
+MEDIAN_BRACKET_ACCURACY = 10_000
+# Room for ten decimals in sums and differences, which a full-width decimal would cut.
+EXACT, EXACT_LIMIT = "decimal(34,10)", "1e22"
 
 
 def exact_median(rows: DataFrame, key: str, value: str,
@@ -118,15 +120,19 @@ def exact_median(rows: DataFrame, key: str, value: str,
 def amount_outliers(typed: DataFrame, min_rows: int = 20, k: int = 10) -> DataFrame:
     """Rows far above their vendor's usual amount: amount > median + k * MAD,
     for vendors with at least ``min_rows`` positive amounts and MAD > 0.
-    Median and MAD are exact (see :func:`exact_median`)."""
-    rows = typed.where(F.col("vendor_id").isNotNull() & (F.col("amount") > 0))
-    med = exact_median(rows, "vendor_id", "amount").where(F.col("n") >= min_rows)
+    Median and MAD are exact to all nine decimals (see :func:`exact_median`);
+    for them, amounts above 1e22 count as 1e22."""
+    rows = typed.where(F.col("vendor_id").isNotNull() & (F.col("amount") > 0)).select(
+        "ingested_date", "transaction_id", "vendor_id", "amount",
+        F.least("amount", F.lit(EXACT_LIMIT).cast(AMOUNT_TYPE)).cast(EXACT).alias("_exact"))
+    med = exact_median(rows, "vendor_id", "_exact").where(F.col("n") >= min_rows).withColumn(
+        "median", F.col("median").cast(EXACT))
     dev = rows.join(med.select("vendor_id", F.col("median").alias("_m")), "vendor_id").select(
-        "vendor_id", F.abs(F.col("amount") - F.col("_m")).alias("d"))
-    mad = exact_median(dev, "vendor_id", "d").select("vendor_id", F.col("median").alias("mad"))
+        "vendor_id", F.abs(F.col("_exact") - F.col("_m")).alias("d"))
+    mad = exact_median(dev, "vendor_id", "d").select("vendor_id", F.col("median").cast("decimal(34,11)").alias("mad"))
     stats = med.join(mad, "vendor_id").where(F.col("mad") > 0)
     flagged = rows.join(stats, "vendor_id").where(
-        F.col("amount") > F.col("median") + F.lit(k) * F.col("mad"))
+        F.col("_exact") > F.col("median") + F.lit(k) * F.col("mad"))
     return flagged.select(F.col("ingested_date").alias("run_date"), "transaction_id",
                           "vendor_id", F.col("amount").cast(AMOUNT_TYPE).alias("amount"),
                           F.col("median").cast("double").alias("vendor_median"),

@@ -52,6 +52,17 @@ def for_dates(df: DataFrame, column: str, dates: Iterable) -> DataFrame:
     return df.where(F.col(column).isin([date_literal(d) for d in dates]))
 
 
+def raw_of_dates(raw: DataFrame, dates: Iterable) -> DataFrame:
+    """Raw rows of the requested ingestion days, by a filter that reaches the scan.
+
+    The stamp column is read first; the spellings that parse to a requested day (few:
+    one per day and way to write it) then select the rows.
+    """
+    stamps = raw.select(F.col("ingested_date").alias("stamp")).distinct().withColumn("day", safe_date("stamp"))
+    spellings = [r["stamp"] for r in for_dates(stamps, "day", dates).select("stamp").collect()]
+    return raw.where(F.col("ingested_date").isin(spellings))
+
+
 def typed_for_dates(raw: DataFrame, dates: Iterable) -> DataFrame:
     """Typed rows of the requested ingestion days only.
 
@@ -59,4 +70,4 @@ def typed_for_dates(raw: DataFrame, dates: Iterable) -> DataFrame:
     stamp belongs to its ISO day. Stored tables are partitioned by the typed
     day, so reads of them prune partitions instead.
     """
-    return for_dates(normalize(raw), "ingested_date", [str(d) for d in dates])
+    return normalize(raw_of_dates(raw, [str(d) for d in dates]))

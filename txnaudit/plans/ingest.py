@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from txnaudit.sources import landing as L
 from txnaudit.sources.warehouse import Warehouse
 
-QUARANTINE_SCHEMA = "file_name string, line_no bigint, reason string, field_count int, expected int"
 
-
-def load_lines(wh: Warehouse, lines: DataFrame, mode: str = "append") -> dict:
+def load_lines(wh: Warehouse, lines: DataFrame, mode: str = "append",
+               null_tokens: tuple[str, ...] = ("",)) -> dict:
     """Load numbered landing lines into the raw table.
 
     Well-formed lines bind by header name and are stamped with their file's
@@ -30,7 +29,7 @@ def load_lines(wh: Warehouse, lines: DataFrame, mode: str = "append") -> dict:
                                      .select("file_name"), "file_name", "left_semi")
     quarantine = L.malformed(classified)
     quarantine.write.mode("append").parquet(f"{wh.root}/landing_quarantine")
-    raw = L.to_raw(L.bind_columns(classified))
+    raw = L.to_raw(L.bind_columns(classified, null_tokens=null_tokens))
     wh.ensure_tables(["raw_transactions"])
     if mode == "replace":
         days = [r[0] for r in lines.select(L.file_day().alias("day")).distinct().collect() if r[0]]
@@ -45,6 +44,11 @@ def load_lines(wh: Warehouse, lines: DataFrame, mode: str = "append") -> dict:
 
 
 def ingest_folder(spark: SparkSession, wh: Warehouse, landing_root: str,
-                  mode: str = "append") -> dict:
-    """Read every CSV file under ``landing_root`` and load it (see load_lines)."""
-    return load_lines(wh, L.read_lines(spark, landing_root), mode)
+                  mode: str = "append", day: str | None = None,
+                  null_tokens: tuple[str, ...] = ("",)) -> dict:
+    """Read the CSV files under ``landing_root`` and load them (see load_lines):
+    all, or those whose own name carries the day (yyyy-MM-dd)."""
+    lines = L.read_lines(spark, landing_root, f"*{day}*.csv" if day else "*.csv")
+    if day:
+        lines = lines.where(L.file_day() == day)
+    return load_lines(wh, lines, mode, null_tokens)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from txnaudit.functions.typing import date_literal
 from txnaudit.operators import rules as R
-from txnaudit.operators.normalize import normalize
+from txnaudit.operators.normalize import normalize, raw_of_dates
 from txnaudit.operators.summary import daily_summary
 from txnaudit.sources.warehouse import Warehouse
 
@@ -32,13 +32,12 @@ def _days_filter(df: DataFrame, column: str, days: list[str]) -> DataFrame:
 def write_validated(wh: Warehouse, raw: DataFrame, dates: Iterable | None = None) -> list[str]:
     """Step 1: replace the days of the validated table; returns the days handled
     (the requested ones, or every day the raw table has)."""
-    typed = normalize(raw, cluster_by_day=True)
     if dates is not None:
         days = sorted({str(d) for d in dates})
-        typed = _days_filter(typed, "ingested_date", days)
+        typed = normalize(raw_of_dates(raw, days), cluster_by_day=True)
         wh.replace_days("validated_transactions", typed, days)
         return days
-    result = wh.replace_days("validated_transactions", typed)
+    result = wh.replace_days("validated_transactions", normalize(raw, cluster_by_day=True))
     return sorted(result.get("days") or [])
 
 
