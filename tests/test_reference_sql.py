@@ -14,7 +14,7 @@ from txnaudit.plans import queries as Q
 from txnaudit.plans import reference_sql as RS
 
 TABLES = ["raw_transactions", "vendor_master", "cost_center_master", "control_rules",
-          "exception_reviews", "master_feed", "landing_lines"]
+          "exception_reviews", "master_feed", "landing_lines", "vendor_master_loads"]
 
 NAMES = sorted(n.lower() for n, v in vars(RS).items()
                if n.isupper() and isinstance(v, str) and not n.endswith("_CTE")

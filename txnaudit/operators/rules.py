@@ -15,6 +15,7 @@ master joins.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -26,6 +27,8 @@ from pyspark.sql.types import BooleanType
 from txnaudit.functions.typing import decimal_literal
 from txnaudit.schemas import VALIDATED_TRANSACTIONS
 
+log = logging.getLogger(__name__)
+
 DUP_FLAG = "_dup_pair"
 VENDOR_KNOWN = "_vendor_known"
 COST_CENTER_KNOWN = "_cost_center_known"
@@ -243,6 +246,9 @@ def rules_from_table(control_rules: DataFrame) -> list[Rule]:
     on the driver to build the plan; transactions never are.
     """
     checked = check_rules(control_rules)
+    for r in checked:
+        if r["status"] == "ACTIVE" and not r["runs"]:
+            log.warning("control %s cannot run: unknown severity or invalid predicate", r["rule_name"])
     return [custom(r["rule_name"], r["severity"], r["description"], r["predicate"])
             for r in checked if r["runs"]]
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnaudit.operators import rules as R
 from txnaudit.schemas import RAW_COLUMNS
 
 # The seven planted faults, in the order their draw selects them.
@@ -60,3 +61,27 @@ def inject_faults(raw: DataFrame, rate: float = 0.10, seed: int = 0) -> DataFram
     out = [F.when(F.coalesce(faulted[c], F.lit(False)), changes[c]).otherwise(F.col(c)).alias(c)
            if c in changes else F.col(c) for c in RAW_COLUMNS]
     return df.select(*out, "fault")
+
+
+def control_effectiveness(typed: DataFrame, vendors: DataFrame, cost_centers: DataFrame, rate: float = 0.10,
+                          seed: int = 0, threshold=5000) -> DataFrame:
+    """How many planted faults each built-in control catches.
+
+    Faults are planted in the typed rows that break no control, and the controls run
+    on these rows alone. One row per fault ('none' for rows left as they were) and
+    control, zeros included.
+    """
+    rules = R.builtin_rules(threshold)
+    clean = R.flag_rows(typed, rules, vendors, cost_centers).where(
+        (F.size(R.VIOLATIONS) == 0) & (F.col("invoice_id") != PLACEHOLDER_INVOICE)).drop(R.VIOLATIONS)
+    judged = R.flag_rows(inject_faults(clean, rate, seed), rules, vendors, cost_centers)
+    broken = F.col(R.VIOLATIONS)["rule_name"]
+    counts = judged.groupBy(F.coalesce("fault", F.lit("none")).alias("fault")).agg(
+        F.count(F.lit(1)).alias("planted"),
+        *[F.count_if(F.array_contains(broken, r.name)).alias(r.name) for r in rules])
+    pairs = typed.sparkSession.createDataFrame(
+        [(f, r.name) for f in [*FAULTS, "none"] for r in rules], "fault string, rule_name string")
+    caught = counts.unpivot(["fault", "planted"], [r.name for r in rules], "rule_name", "caught")
+    zero = F.lit(0).cast("bigint")
+    return pairs.join(caught, ["fault", "rule_name"], "left").select(
+        "fault", "rule_name", F.coalesce("planted", zero).alias("planted"), F.coalesce("caught", zero).alias("caught"))

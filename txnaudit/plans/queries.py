@@ -14,16 +14,19 @@ from pyspark.sql import functions as F
 
 from txnaudit.operators import alerts as A
 from txnaudit.operators import anomaly as AN
+from txnaudit.operators import masters as MA
 from txnaudit.operators import matching as M
 from txnaudit.operators import reports as RP
 from txnaudit.operators import reviews as RV
 from txnaudit.operators import rules as R
+from txnaudit.operators import sampling as SA
 from txnaudit.operators import scoring as SC
 from txnaudit.operators import sketches as SK
 from txnaudit.operators import summary as S
 from txnaudit.operators import synthetic as SY
 from txnaudit.operators.normalize import normalize, typed_for_dates
 from txnaudit.plans import pipelines as P
+from txnaudit.plans import repairs as RE
 from txnaudit.session import new_work_dir
 from txnaudit.sources import csv_files
 from txnaudit.sources import landing as L
@@ -583,3 +586,43 @@ def exception_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long each undecided exception has been raised, and whether it recurs."""
     inp = Inputs(spark, tables_dir)
     return RP.exception_aging(inp.exceptions(), RV.pair_decisions(inp.reviews))
+
+
+def control_effectiveness_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Planted faults per kind, and how many of them each built-in control catches."""
+    inp = Inputs(spark, tables_dir)
+    return SY.control_effectiveness(inp.typed, inp.vendors, inp.cost_centers)
+
+
+# ------------------------------------------------------------------ masters over time, audit samples
+
+
+def vendor_master_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendor codes added, removed or changed from one load of the master to the next."""
+    return MA.vendor_master_drift(Inputs(spark, tables_dir).table(T.VENDOR_LOADS))
+
+
+def vendor_check_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend with vendors that were unknown or inactive on the day itself."""
+    inp = Inputs(spark, tables_dir)
+    return MA.vendor_check_as_of(inp.typed, inp.table(T.VENDOR_LOADS))
+
+
+def master_code_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Master codes that unknown codes miss only by case or white space."""
+    inp = Inputs(spark, tables_dir)
+    return MA.master_code_suggestions(inp.typed, inp.vendors, inp.cost_centers)
+
+
+def monetary_unit_sample(spark: SparkSession, tables_dir: str, sample_size: int = 500,
+                         seed: int = 0) -> DataFrame:
+    """An audit sample in which every unit of money has the same chance."""
+    return SA.monetary_unit_sample(Inputs(spark, tables_dir).typed, sample_size, seed)
+
+
+def revalidate_after_master_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate every day, merge the proposed master rows, and report per day what that resolves."""
+    inp = Inputs(spark, tables_dir)
+    wh = _warehouse_with_masters(spark, inp, "merge-effect")
+    P.run_validation(wh, inp.raw, wh.read("vendor_master"), wh.read("cost_center_master"), None, None)
+    return RE.revalidate_after_merge(wh, inp.table(T.MASTER_FEED))

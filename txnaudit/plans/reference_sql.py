@@ -461,3 +461,58 @@ WHERE e.transaction_id IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM decisions d WHERE d.transaction_id = e.transaction_id
                   AND d.rule_name = e.rule_name)
 GROUP BY e.transaction_id, e.rule_name""")
+
+VENDOR_MASTER_DRIFT = """WITH loads AS (
+  SELECT loaded_at, lead(loaded_at) OVER (ORDER BY loaded_at) AS next_load
+  FROM (SELECT DISTINCT loaded_at FROM vendor_master_loads)
+), state AS (
+  SELECT loaded_at, vendor_id,
+         coalesce(list_sort(list(DISTINCT vendor_name) FILTER (WHERE vendor_name IS NOT NULL)), []) AS names,
+         coalesce(list_sort(list(DISTINCT status) FILTER (WHERE status IS NOT NULL)), []) AS statuses
+  FROM vendor_master_loads WHERE vendor_id IS NOT NULL GROUP BY ALL
+), before AS (
+  SELECT l.next_load AS loaded_at, s.vendor_id, s.names, s.statuses
+  FROM state s JOIN loads l USING (loaded_at) WHERE l.next_load IS NOT NULL
+), later AS (
+  SELECT * FROM state WHERE loaded_at > (SELECT min(loaded_at) FROM vendor_master_loads)
+)
+SELECT coalesce(a.loaded_at, b.loaded_at) AS loaded_at, coalesce(a.vendor_id, b.vendor_id) AS vendor_id,
+       CASE WHEN b.vendor_id IS NULL THEN 'ADDED' WHEN a.vendor_id IS NULL THEN 'REMOVED' ELSE 'CHANGED' END AS change,
+       coalesce(b.names, []) AS names_before, coalesce(a.names, []) AS names_after,
+       coalesce(b.statuses, []) AS statuses_before, coalesce(a.statuses, []) AS statuses_after
+FROM later a FULL JOIN before b ON a.loaded_at = b.loaded_at AND a.vendor_id = b.vendor_id
+WHERE a.vendor_id IS NULL OR b.vendor_id IS NULL OR a.names <> b.names OR a.statuses <> b.statuses"""
+
+VENDOR_CHECK_AS_OF = f"""WITH {TYPED_CTE}, spend AS (
+  SELECT ingested_date AS run_date, vendor_id, count(*) AS rows, sum(amount) AS amount_total,
+         (SELECT max(loaded_at) FROM vendor_master_loads
+          WHERE CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) <= ingested_date) AS load
+  FROM typed WHERE vendor_id IS NOT NULL GROUP BY ingested_date, vendor_id
+), held AS (
+  SELECT loaded_at, vendor_id, CASE WHEN count(*) FILTER (WHERE status = 'INACTIVE') > 0
+         AND count(*) FILTER (WHERE status = 'ACTIVE') = 0 THEN 'INACTIVE' ELSE 'GOOD' END AS standing
+  FROM vendor_master_loads GROUP BY ALL
+)
+SELECT s.run_date, s.vendor_id, coalesce(h.standing, 'UNKNOWN') AS standing,
+       coalesce(n.standing, 'UNKNOWN') AS standing_now, s.rows, s.amount_total
+FROM spend s LEFT JOIN held h ON h.loaded_at = s.load AND h.vendor_id = s.vendor_id
+LEFT JOIN held n ON n.loaded_at = (SELECT max(loaded_at) FROM vendor_master_loads) AND n.vendor_id = s.vendor_id
+WHERE s.load IS NOT NULL AND coalesce(h.standing, 'UNKNOWN') <> 'GOOD'"""
+
+MASTER_CODE_SUGGESTIONS = f"""WITH {TYPED_CTE}, known AS (
+  SELECT DISTINCT 'VENDOR' AS kind, vendor_id AS code FROM vendor_master WHERE vendor_id IS NOT NULL
+  UNION ALL
+  SELECT DISTINCT 'COST_CENTER', cost_center FROM cost_center_master WHERE cost_center IS NOT NULL
+), used AS (
+  SELECT 'VENDOR' AS kind, vendor_id AS code, amount FROM typed WHERE vendor_id IS NOT NULL
+  UNION ALL
+  SELECT 'COST_CENTER', cost_center, amount FROM typed WHERE cost_center IS NOT NULL
+), unknown AS (
+  SELECT kind, code, count(*) AS rows, sum(amount) AS amount_total,
+         upper(regexp_replace(code, '[\\s\\pZ]', '', 'g')) AS key
+  FROM used ANTI JOIN known USING (kind, code) GROUP BY kind, code
+)
+SELECT u.kind, u.code, CASE WHEN count(*) = 1 THEN min(k.code) END AS suggestion, count(*) AS candidates,
+       any_value(u.rows) AS rows, any_value(u.amount_total) AS amount_total
+FROM unknown u JOIN known k ON k.kind = u.kind AND upper(regexp_replace(k.code, '[\\s\\pZ]', '', 'g')) = u.key
+WHERE u.key <> '' GROUP BY u.kind, u.code"""

@@ -22,6 +22,7 @@ from txnaudit.functions.typing import date_literal
 from txnaudit.operators import rules as R
 from txnaudit.operators.normalize import normalize, raw_of_dates
 from txnaudit.operators.summary import daily_summary
+from txnaudit.plans.query_controls import QueryControl, log_query_exceptions
 from txnaudit.sources.warehouse import Warehouse
 
 
@@ -73,7 +74,8 @@ def validate_run_dates(wh: Warehouse, raw: DataFrame, vendors: DataFrame,
                        cost_centers: DataFrame, dates: Iterable | None = None,
                        control_rules: DataFrame | None = None, threshold=5000,
                        run_at: datetime | None = None, exception_mode: str = "replace",
-                       null_counts: bool = False) -> DataFrame:
+                       null_counts: bool = False,
+                       query_controls: list[QueryControl] | None = None) -> DataFrame:
     """Validate the requested days (every raw day when ``dates`` is None) and
     return their stored summary rows. Other days of every table are untouched;
     a requested day without rows gets a summary row with total 0 and its stale
@@ -84,5 +86,7 @@ def validate_run_dates(wh: Warehouse, raw: DataFrame, vendors: DataFrame,
     days = write_validated(wh, raw, dates)
     rules = suite(threshold, control_rules)
     write_exceptions(wh, days, vendors, cost_centers, rules, stamp, exception_mode)
+    if query_controls:
+        log_query_exceptions(wh, query_controls, days, threshold, stamp)
     write_summary(wh, days, stamp, null_counts)
     return _days_filter(wh.read("daily_validation_summary"), "run_date", days)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 RAW = "raw_transactions"
 LANDING = "landing_lines"
 VENDORS = "vendor_master"
+VENDOR_LOADS = "vendor_master_loads"
 COST_CENTERS = "cost_center_master"
 MASTER_FEED = "master_feed"
 CONTROL_RULES = "control_rules"
