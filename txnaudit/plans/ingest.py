@@ -14,32 +14,31 @@ def load_lines(wh: Warehouse, lines: DataFrame, mode: str = "append",
     """Load numbered landing lines into the raw table.
 
     Well-formed lines bind by header name and are stamped with their file's
-    day; blank and malformed lines go to the quarantine folder with file name
-    and line number. ``mode='append'`` appends (a file delivered twice under two
-    names loads twice); ``mode='replace'`` replaces only the days being loaded
-    and skips a file identical to a smaller-named file of the same day.
-    Returns {'rows': n, 'days': [...], 'per_file': DataFrame, 'skipped': DataFrame}.
+    day. Blank and malformed lines go to the landing_quarantine table, and
+    landing_loads reports per file the rows loaded or the identical file it was
+    skipped for. ``mode='append'`` appends to all three tables (a file delivered
+    twice under two names loads twice); ``mode='replace'`` replaces the days being
+    loaded in each, and skips a file identical to a smaller-named file of the same day.
+    Returns {'rows': n, 'days': [...]}.
     """
+    day = L.file_day().alias("ingested_date")
     classified = L.classify(lines)
-    skipped = None
+    files = lines.select("file_name").distinct().withColumn("skipped_for", F.lit(None).cast("string"))
     if mode == "replace":
-        kept = L.kept_files(lines)
-        skipped = kept.where(F.col("skipped_for").isNotNull())
-        classified = classified.join(kept.where(F.col("skipped_for").isNull())
-                                     .select("file_name"), "file_name", "left_semi")
-    quarantine = L.malformed(classified)
-    quarantine.write.mode("append").parquet(f"{wh.root}/landing_quarantine")
-    raw = L.to_raw(L.bind_columns(classified, null_tokens=null_tokens))
-    wh.ensure_tables(["raw_transactions"])
-    if mode == "replace":
-        days = [r[0] for r in lines.select(L.file_day().alias("day")).distinct().collect() if r[0]]
-        result = wh.replace_days("raw_transactions", raw, days)
-    else:
-        result = wh.append("raw_transactions", raw)
-    per_file = L.bind_columns(classified).groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("rows_loaded"))
-    result["per_file"] = per_file
-    result["skipped"] = skipped
+        files = L.kept_files(lines)
+        classified = classified.join(files.where(F.col("skipped_for").isNull()).select("file_name"),
+                                     "file_name", "left_semi")
+    wh.ensure_tables(["raw_transactions", "landing_quarantine", "landing_loads"])
+    days = [r[0] for r in lines.select(day).distinct().collect() if r[0]] if mode == "replace" else None
+
+    def store(table: str, rows: DataFrame) -> dict:
+        return wh.append(table, rows) if days is None else wh.replace_days(table, rows, days)
+
+    store("landing_quarantine", L.malformed(classified).withColumn("ingested_date", day))
+    loaded = classified.groupBy("file_name").agg(F.count_if(F.col("kind") == "DATA").alias("rows_loaded"))
+    report = files.join(loaded, "file_name", "left").fillna(0, ["rows_loaded"]).withColumn("ingested_date", day)
+    result = store("raw_transactions", L.to_raw(L.bind_columns(classified, null_tokens=null_tokens)))
+    store("landing_loads", report)
     return result
 
 

@@ -79,8 +79,8 @@ def log_query_exceptions(wh: Warehouse, controls: list[QueryControl], days: list
         try:
             found.append(_exceptions(control, inputs, days, threshold, detected_at))
         except (ParseException, AnalysisException) as error:
-            failed[control.name] = str(error)
-            log.warning("control %s cannot run: %s", control.name, error)
+            failed[control.name] = str(error).split("\n")[0]
+            log.warning("control %s cannot run: %s", control.name, failed[control.name])
     if found:
         wh.append("transaction_exceptions", reduce(DataFrame.unionByName, found))
     return failed

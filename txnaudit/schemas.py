@@ -56,6 +56,12 @@ COST_CENTER_MASTER = _schema("cost_center STRING, department STRING, status STRI
 ALERTS = _schema(
     "run_date DATE, reason STRING, subject STRING, body STRING")
 
+# Lines set aside while loading landing files, and what became of each file.
+LANDING_QUARANTINE = _schema(
+    "file_name STRING, line_no BIGINT, reason STRING, field_count BIGINT, expected BIGINT, ingested_date STRING")
+
+LANDING_LOADS = _schema("file_name STRING, rows_loaded BIGINT, skipped_for STRING, ingested_date STRING")
+
 EXCEPTION_COLUMNS = [f.name for f in TRANSACTION_EXCEPTIONS.fields]
 SUMMARY_COLUMNS = [f.name for f in DAILY_SUMMARY.fields]
 VALIDATED_COLUMNS = [f.name for f in VALIDATED_TRANSACTIONS.fields]

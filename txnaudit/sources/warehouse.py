@@ -28,6 +28,8 @@ TABLES: dict[str, tuple[StructType, str | None]] = {
     "vendor_master": (schemas.VENDOR_MASTER, None),
     "cost_center_master": (schemas.COST_CENTER_MASTER, None),
     "alerts": (schemas.ALERTS, "run_date"),
+    "landing_quarantine": (schemas.LANDING_QUARANTINE, "ingested_date"),
+    "landing_loads": (schemas.LANDING_LOADS, "ingested_date"),
 }
 
 # Tables holding a bounded number of rows per day (one summary or alert row),

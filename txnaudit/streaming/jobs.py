@@ -12,7 +12,7 @@ touches from all rows landed so far and replaces those days downstream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
@@ -106,11 +106,12 @@ def start_exception_counts(spark: SparkSession, raw_stream: DataFrame, counts_pa
         counts = S.issue_counts(R.validate(typed, R.builtin_rules(threshold), vendors,
                                            cost_centers))
         out = counts.select("rule_name", "severity", "cnt", "run_date")
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        counted = Observation()
+        (out.observe(counted, F.collect_set(F.col("run_date").cast("string")).alias("days"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_date").parquet(counts_path))
         # a touched day whose rows now raise no exception keeps no stale counts
-        written = {str(r[0]) for r in out.select("run_date").distinct().collect()}
-        for d in set(days) - written:
+        for d in set(days) - set(counted.get["days"]):
             empty = spark.createDataFrame([], "rule_name string, severity string, cnt bigint")
             empty.write.mode("overwrite").parquet(f"{counts_path}/run_date={d}")
 
