@@ -46,9 +46,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut out passages of 400 bytes and more that occur twice."""
+    """Cut out passages of over 50 words, or of 400 bytes and more, that occur twice."""
     apply_recommended(spark)
-    cut = repeats.remove_repeats(docs)
+    cut = repeats.remove_repeats(docs, words=51)
     return _with_text(cut, f"{cut.columns[-1]}.text", docs.columns)
 
 

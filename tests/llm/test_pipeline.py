@@ -26,3 +26,11 @@ def test_an_empty_table(spark, data_root):
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet")).limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, folder).count() == 0
+
+
+def test_short_words_do_not_save_a_repeated_passage(spark):
+    """Two made-up texts share 60 words of under 400 bytes."""
+    passage = " ".join(f"a{k}" for k in range(60))
+    docs = spark.createDataFrame([(k, f"start{k} {passage} end{k}") for k in (1, 2)], "doc_id long, text string")
+    got = corpus_pipeline.drop_repeated_passages(spark, docs, "")
+    assert {r.doc_id: r.text.split() for r in got.collect()} == {k: [f"start{k}", f"end{k}"] for k in (1, 2)}

@@ -61,3 +61,15 @@ def test_nulls_repeated_rows_and_an_empty_table(spark):
     got = sorted(((r.doc_id or 0, r.cut.removed, r.cut.text) for r in remove_repeats(spark.createDataFrame(rows, schema)).collect()))
     assert got == [(0, 0, long), (1, 0, long), (1, 0, long), (2, 0, ""), (3, 0, "short")]
     assert remove_repeats(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_passages_are_measured_in_words_too(spark):
+    """Made-up texts that share 50 to 130 short words, under 400 bytes up to 51 words, between words of their own."""
+    rng = random.Random(4)
+    own = lambda: [f"w{rng.randrange(10 ** 9)}" for _ in range(30)]
+    shared = {n: ["".join(rng.choices("abcdeé", k=rng.randrange(1, 6))) for _ in range(n)] for n in (50, 51, 130)}
+    parts = {(n, copy): (own(), own()) for n in shared for copy in (0, 1)}
+    texts = {10 * n + copy: " ".join(a) + " " + " \n"[copy].join(shared[n]) + "\n" + " ".join(b) for (n, copy), (a, b) in parts.items()}
+    docs = spark.createDataFrame([*texts.items(), (1, None), (2, "")], "doc_id long, text string")
+    got = {r.doc_id: r.cut.text.split() for r in remove_repeats(docs, words=51).collect()}
+    assert got == {1: [], 2: []} | {10 * n + copy: a + (shared[n] if n == 50 else []) + b for (n, copy), (a, b) in parts.items()}

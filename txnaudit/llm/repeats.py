@@ -16,6 +16,9 @@ Groups are only counted, by their least and greatest place; no pairs are made, a
 one place of a settled group stays as witness for those who still need a partner.
 Counts are stored before they are joined back, so that Spark can split the join of a
 string that very many documents share.
+
+Passages measured in words are found in the same way: each word becomes a code of
+four bytes, so a passage of n words is a string of 4 n bytes.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
 from txnaudit.llm.arrow import spans, utf8
 from txnaudit.llm.hashing import BASES, Rolling, sliding
@@ -37,10 +40,13 @@ LENGTH = 400
 WIDTHS = (128, 16, 1)
 #: Bytes that are hashed at once.
 CHUNK = 250_000
+#: Bytes of a word's code.
+CODE = 4
 
 #: A stretch of window starts: it ends at byte `spot`, `low` bytes before the chosen
 #: position; `before` and `after` reach from there over all of its windows.
 NODES = "doc_id long, spot long, low int, before int, after int, core long, wide long"
+SPANS = ArrayType(StructType([StructField("begins", LongType()), StructField("ends", LongType())]))
 CUT = StructType([StructField("text", StringType()), StructField("sha256", StringType()), StructField("removed", LongType()), StructField("runs", LongType())])
 
 
@@ -159,6 +165,39 @@ def _merged(begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return begins[new], reach[np.concatenate([new[1:], [True]])]
 
 
+@F.arrow_udf(BinaryType())
+def _joined(codes: pa.Array) -> pa.Array:
+    """The codes of each text's words in a row."""
+    data = np.ascontiguousarray(codes.values.to_numpy(zero_copy_only=False), np.int32)
+    offsets = codes.offsets.to_numpy().astype(np.int64) * CODE
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(codes), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).cast(pa.binary())
+
+
+@F.arrow_udf(SPANS)
+def _in_bytes(texts: pa.Array, spans_of: pa.Array) -> pa.Array:
+    """Spans of codes as spans of the texts' bytes, without words that they hold in part."""
+    data, offsets = utf8(texts)
+    out = []
+    for row, found in enumerate(spans_of):
+        text = data[offsets[row]:offsets[row + 1]]
+        edges = np.diff(np.concatenate([[False], (text != 32) & ((text < 9) | (text > 13)), [False]]).astype(np.int8))
+        starts, stops = np.nonzero(edges == 1)[0], np.nonzero(edges == -1)[0]
+        begins, ends = _merged(*(found.values.field(k).to_numpy(zero_copy_only=False) for k in (0, 1)))
+        out.append([{"begins": a, "ends": b} for a, b in zip(starts[-(-begins // CODE)].tolist(), stops[ends // CODE - 1].tolist(), strict=True)])
+    return pa.array(out, pa.list_(pa.struct([("begins", pa.int64()), ("ends", pa.int64())])))
+
+
+def repeated_passages(docs: DataFrame, words: int) -> DataFrame:
+    """Like `repeated_spans`, for passages of so many words. White space parts words, and may differ."""
+    docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
+    codes = F.transform(F.filter(F.split("text", r"\s+"), lambda w: w != ""), lambda w: F.hash(w))
+    coded = store(docs.select("doc_id", codes.alias("codes")).where(F.size("codes") >= words).select("doc_id", _joined("codes").alias("text")), "repeats-coded")
+    found = store(repeated_spans(coded, words * CODE), "repeats-passages")
+    release(coded)
+    near, _ = divide(docs, found, "doc_id")
+    return near.join(found, "doc_id").select("doc_id", _in_bytes("text", "spans").alias("spans"))
+
+
 @F.arrow_udf(CUT)
 def _cut(texts: pa.Array, spans_of: pa.Array) -> pa.Array:
     data, offsets = utf8(texts)
@@ -176,9 +215,11 @@ def _cut(texts: pa.Array, spans_of: pa.Array) -> pa.Array:
     return pa.array(out, pa.struct([("text", pa.string()), ("sha256", pa.string()), ("removed", pa.int64()), ("runs", pa.int64())]))
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, words: int | None = None) -> DataFrame:
     """Take every repeated string of `length` bytes out of the texts, all copies alike.
 
+    With `words`, repeated passages of at least so many words go too, however short their words are.
+
     Strings are judged on the input, overlaps count, and matches never cross
     documents. Returns the columns of docs and `cut`: the text that is left (a
     character cut in two goes), the sha256 of the bytes that are left, how many
@@ -186,7 +227,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     unique ids; equal rows count as one document, and each is returned.
     """
     spans_name, cut = fresh(docs, "_spans"), fresh(docs, "cut")
-    found = store(repeated_spans(docs, length), "repeats-spans").withColumnRenamed("spans", spans_name)
+    found = repeated_spans(docs, length)
+    if words is not None:
+        found = found.unionByName(repeated_passages(docs, words)).groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    found = store(found, "repeats-spans").withColumnRenamed("spans", spans_name)
     near, far = divide(docs, found, "doc_id")
     text = F.coalesce("text", F.lit(""))
     near = near.join(found, "doc_id", "left").withColumn(cut, _cut(text, spans_name)).select(*docs.columns, cut)
