@@ -81,6 +81,25 @@ def test_line_removal_keeps_repeated_rows_and_rows_without_an_id(spark):
     assert remove_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_standard_notices_have_labels(spark):
+    gpl = "This program is free software{} you can redistribute it and/or modify\n * it under the terms of the GNU {}General Public License as published by\n * the Free Software Foundation{} version {} of the License, or\n * (at your option) any later version."
+    notices = [
+        (gpl.format(":", "", ", either", 3), "gpl-3"), (gpl.format(";", "", "; either", 2), "gpl-2"), (gpl.format(";", "", ";", 2), "gpl-2"),
+        (gpl.format(";", "Lesser ", "; either", 2.1), "lgpl"), (gpl.format(":", "Affero ", ", either", 3), "agpl-3"),
+        ("GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991", "gpl-2"), ("SPDX-License-Identifier: GPL-3.0-or-later", "gpl-3"),
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files", "mit"),
+        ('Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.', "apache-2"),
+        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mpl-2"),
+        ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that", "bsd"),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "cc-by"),
+        ("This work is licensed under the Creative Commons Attribution-ShareAlike 3.0 Unported License.", "cc-by-sa"),
+        ("Creative Commons Attribution-NonCommercial 4.0 International", "cc-by-nc"), ("https://creativecommons.org/licenses/by-nc-nd/4.0/", "cc-by-nc-nd"),
+        ("To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.", "cc0"),
+        ("The general public may license software as published by the foundation, version 3.", "")]
+    rows = scan_licenses(spark.createDataFrame([(k, text) for k, (text, _) in enumerate(notices)], "doc_id long, text string")).collect()
+    assert [r.labels for r in sorted(rows)] == [label for _, label in notices]
+
+
 def test_licenses_of_whole_texts(spark, data_root):
     made = [None, "", "Under, the MIT license! under the mit LICENSE", "CC-BY-NC", "cc by ncé", "é under the mit license", "under the MIT\x00License CC BY NC; apache license version 2", "mit license under the", "GNU General Public License version 3"]
     df = spark.read.parquet(os.path.join(data_root, "odd", "documents.parquet")).select("doc_id", "text").unionByName(

@@ -1,6 +1,6 @@
 """License notices found by a positional index of rare words.
 
-Each license has a template and a phrase that must stand in it word for word. How rare the
+Each license has templates, and each of them a phrase that must stand in it word for word. How rare the
 templates' words are is counted over all documents. A document is looked up only if it
 holds the rarest word of some phrase; its words that occur in templates are then joined with the
 templates' by word. Where many agree on the same start, the template lies there.
@@ -32,6 +32,34 @@ TEMPLATES = [
     ("cc-by-nd", "licensed under cc by nd 4 0", "cc by nd"),
     ("cc0", "released under cc0 1 0 universal", "cc0 1 0"),
 ]
+#: Wordings of the licenses' own notices, titles, tags and links that must stand word for word.
+NOTICES = {
+    "mit": ["spdx license identifier mit"],
+    "apache-2": ["apache license 2 0", "apache org licenses license 2 0", "spdx license identifier apache 2 0"],
+    "lgpl": ["gnu lesser general public license as published by the free software foundation",
+             "gnu library general public license as published by the free software foundation", "spdx license identifier lgpl"],
+    "agpl-3": ["gnu affero general public license as published by the free software foundation either version 3",
+               "gnu affero general public license version 3", "spdx license identifier agpl 3 0"],
+    "mpl-2": ["mozilla public license v 2 0", "mozilla public license version 2 0", "spdx license identifier mpl 2 0"],
+    "bsd": ["governed by a bsd style license", "bsd 2 clause", "bsd 3 clause", "under the bsd license"],
+    "cc-by-sa": ["creative commons attribution sharealike", "creative commons attribution share alike", "creativecommons org licenses by sa"],
+    "cc-by-nd": ["creative commons attribution noderivatives", "creative commons attribution noderivs", "creativecommons org licenses by nd"],
+    "cc-by-nc-sa": ["creative commons attribution noncommercial sharealike", "creativecommons org licenses by nc sa", "cc by nc sa"],
+    "cc-by-nc-nd": ["creative commons attribution noncommercial noderivatives", "creative commons attribution noncommercial noderivs",
+                    "creativecommons org licenses by nc nd", "cc by nc nd"],
+    "cc0": ["cc0 1 0 universal", "creativecommons org publicdomain zero 1 0", "waived all copyright and related or neighboring rights", "spdx license identifier cc0 1 0"],
+}
+for _n in "23":
+    NOTICES[f"gpl-{_n}"] = [
+        f"gnu general public license as published by the free software foundation either version {_n}",
+        f"gnu general public license as published by the free software foundation version {_n}",
+        f"gnu general public license version {_n}", f"gnu general public license v{_n}",
+        f"version {_n} of the gnu general public license", f"spdx license identifier gpl {_n} 0"]
+#: Without a further condition in its name, a license is known by the version that follows.
+for _label, _name, _link in (("cc-by", "attribution", "by"), ("cc-by-nc", "attribution noncommercial", "by nc")):
+    NOTICES[_label] = [f"{start} {_n}" for _n in "1234" for start in (f"creative commons {_name}", f"creativecommons org licenses {_link}", f"cc {_link}")]
+    NOTICES[_label].append(f"creative commons {_name} license")
+TEMPLATES += [(label, notice, notice) for label, notices in NOTICES.items() for notice in notices]
 #: Share of a template's weight, by rarity, that must lie in place.
 AGREE = 0.6
 
