@@ -48,18 +48,19 @@ def test_branches_of_a_reply_tree(spark):
     assert format_branches(messages.limit(0)).count() == 0
 
 
-def without_repeats(texts, run):
-    """Texts less every run of lines that occurred earlier; blank lines go with the line before."""
+def without_repeats(texts, run, alone=40):
+    """Texts less every run of lines, and every line of `alone` bytes, that occurred earlier; blank lines go with the line before."""
     lines = {k: re.split(r"(?<=\n)(?=[^\n])", t or "") for k, t in sorted(texts.items())}
     seen, gone = set(), set()
-    for k, found in lines.items():
-        for i in range(len(found) - run + 1):
-            bare = tuple(x.rstrip("\n") for x in found[i:i + run])
-            if "" in bare:
-                continue
-            if bare in seen:
-                gone |= {(k, j) for j in range(i, i + run)}
-            seen.add(bare)
+    for size in (1, run):
+        for k, found in lines.items():
+            for i in range(len(found) - size + 1):
+                bare = tuple(x.rstrip("\n") for x in found[i:i + size])
+                if "" in bare or size == 1 and len(bare[0].encode()) < alone:
+                    continue
+                if bare in seen:
+                    gone |= {(k, j) for j in range(i, i + size)}
+                seen.add(bare)
     return {k: None if texts[k] is None else "".join(x for j, x in enumerate(found) if (k, j) not in gone) for k, found in lines.items()}
 
 
@@ -81,6 +82,14 @@ def test_line_removal_keeps_repeated_rows_and_rows_without_an_id(spark):
     assert remove_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_a_long_line_goes_whatever_its_neighbours_are(spark):
+    """Made-up texts that share one line of 40 bytes and one of 39."""
+    long, short = "é" * 20, "s" * 39
+    rows = [(1, f"a\n{long}\nb\n{short}\nc"), (2, f"d\n{long}\ne\n{short}\nf\n{long}"), (3, long)]
+    got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in got.collect()} == {1: rows[0][1], 2: f"d\ne\n{short}\nf\n", 3: ""}
+
+
 def test_standard_notices_have_labels(spark):
     gpl = "This program is free software{} you can redistribute it and/or modify\n * it under the terms of the GNU {}General Public License as published by\n * the Free Software Foundation{} version {} of the License, or\n * (at your option) any later version."
     notices = [
