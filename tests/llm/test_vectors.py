@@ -68,3 +68,12 @@ def test_large_numbers_few_rows_and_an_empty_table(spark):
     assert [r.vec_id for r in nearest_neighbours(few, few.where("vec_id = 100")).orderBy("rank").collect()] == [1, 2]
     empty = spark.createDataFrame([], SCHEMA)
     assert top_products(empty, empty).count() == 0 and nearest_neighbours(empty, empty).count() == 0
+
+
+def test_queries_far_from_most_vectors_find_all_their_neighbours(spark):
+    """Made-up vectors, one in a hundred ten times as long as the others."""
+    x = np.random.default_rng(5).normal(size=(3000, 64)) / 8
+    x[::100] *= 10
+    df = spark.createDataFrame([(k, v) for k, v in enumerate(x.tolist())], SCHEMA)
+    got = ranked(nearest_neighbours(df, df.where("vec_id % 100 = 0")))
+    assert {query: len(found) for query, found in got.items()} == dict.fromkeys(range(0, 3000, 100), 10)

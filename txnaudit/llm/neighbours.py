@@ -4,7 +4,8 @@ A table cuts `FUNCTIONS` random directions into steps and files each vector unde
 steps. A query visits its own bucket and then perturbed ones, one step up or down in some
 directions, in the order of their estimated success: the less far the query lies from the
 borders that they cross, the sooner. The candidates of all tables are merged, and
-their exact distances decide.
+their exact distances decide. Queries that find too few candidates, as those far from
+most vectors do, are compared with all vectors.
 
 How many buckets to visit is fitted on a bounded sample, in which neighbours lie further
 off than among all vectors, so the recall aimed at there is a low estimate.
@@ -99,7 +100,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, reca
 
     Both tables have vec_id (unique) and embedding. A query's own id is no candidate.
     Returns query_id, rank from 1, vec_id and score (the distance in double precision),
-    ties to the smaller id; all candidates found where there are fewer. Vectors that are null, zero, of
+    ties to the smaller id; fewer than k only where there are no more vectors. Vectors that are null, zero, of
     another length than most, or that hold null or non-finite numbers take no part.
     """
     data = store(usable(vectors, zero=False), "neighbours-vectors")
@@ -110,4 +111,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, reca
     schema = "table int, bucket array<long>, {} long, embedding array<double>"
     filed = data.mapInArrow(_filed(tables, False), schema.format("vec_id"))
     visits = asked.mapInArrow(_filed(tables, True), schema.format("query_id"))
-    return nearest(compare(visits, filed, ["table", "bucket"], k, _distances), k).select("query_id", "rank", "vec_id", "score")
+    found = store(nearest(compare(visits, filed, ["table", "bucket"], k, _distances), k).select("query_id", "rank", "vec_id", "score"), "neighbours-found")
+    short = store(asked.join(found.where(F.col("rank") == k), "query_id", "left_anti"), "neighbours-short")
+    if short.isEmpty():
+        return found
+    together = lambda df: df.withColumn("group", F.lit(0))
+    more = nearest(compare(together(short), together(data), ["group"], k, _distances), k)
+    return found.join(short, "query_id", "left_anti").unionByName(more.select("query_id", "rank", "vec_id", "score"))
