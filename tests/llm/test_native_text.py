@@ -21,7 +21,8 @@ def sha(text):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_conversations_read_back(spark, data_root, folder):
     schema = "conv_id long, turn long, role string, text string"
-    odd = [(-1, 0, "user", MADE_UP), (-1, 1, "assistant", MADE_UP), (-2, 5, "assi\\n\nstant\\", "\\"), (-2, 6, None, None), (-2, 7, "assistant", "a\\|<\\|<<||\n\\n <|im_end|>\n🙂"), (-2, 8, "assistant", "")]
+    odd = [(-1, 0, "user", MADE_UP), (-1, 1, "assistant", MADE_UP), (-2, 5, "assi\\n\nstant\\", "\\"), (-2, 6, None, None), (-2, 7, "assistant", "a\\|<\\|<<||\n\\n <|im_end|>\n🙂"), (-2, 8, "assistant", ""),
+           (None, 0, "user", "whose"), (None, 1, "assistant", "nobody's")]
     df = spark.read.parquet(os.path.join(data_root, folder, "conversations.parquet")).unionByName(spark.createDataFrame(odd, schema))
     expected = {}
     rows = sorted(df.collect(), key=lambda r: (r.turn is None, r.turn or 0, r.role is not None, r.role or "", r.text is not None, r.text or ""))

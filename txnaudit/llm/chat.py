@@ -41,13 +41,18 @@ def _unescape_role(role: Column) -> Column:
     return unescape(F.regexp_replace(role, r"(?<!\\)((?:\\\\)*+)\\n", "$1\n"))
 
 
+def _named(messages: DataFrame) -> DataFrame:
+    """Trees named by a struct, which joins match where the id in it is null too."""
+    return messages.withColumn("tree_id", F.struct("tree_id"))
+
+
 def branches(messages: DataFrame) -> DataFrame:
     """(tree_id, leaf_id, path, score): the messages from the root to each leaf, and their scores' sum.
 
     messages has tree_id, node_id (unique in its tree), parent_id and score. A message whose
     parent is null or absent is a root. Messages that lead round in a circle have no root and are in no branch.
     """
-    nodes = messages.select("tree_id", "node_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("score"))
+    nodes = _named(messages).select("tree_id", "node_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("score"))
     parents = nodes.select("tree_id", F.col("node_id").alias("parent_id"), F.lit(True).alias("there")).distinct()
     ways = nodes.join(parents, ["tree_id", "parent_id"], "left").select(
         "tree_id", "node_id", F.when(F.col("there"), F.col("parent_id")).alias("up"), F.array("node_id").alias("path"), "score")
@@ -62,22 +67,22 @@ def branches(messages: DataFrame) -> DataFrame:
             "tree_id", "node_id", F.col("next").alias("up"), F.concat(F.coalesce("before", F.array().cast("array<long>")), "path").alias("path"),
             (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score")), "chat-ways")
     leaves = ways.where("up is null").join(inner.select("tree_id", F.col("parent_id").alias("node_id")), ["tree_id", "node_id"], "left_anti")
-    return leaves.select("tree_id", F.col("node_id").alias("leaf_id"), "path", "score")
+    return leaves.select("tree_id.tree_id", F.col("node_id").alias("leaf_id"), "path", "score")
 
 
 def format_branches(messages: DataFrame, best: int | None = None) -> DataFrame:
     """One formatted conversation for each branch of each tree, or for the `best` ones of each.
 
-    messages has tree_id, node_id, parent_id (long), score, role and text. Returns tree_id,
+    messages has tree_id, node_id, parent_id (long), score, role and text; those without a tree_id form one tree. Returns tree_id,
     leaf_id, rank (1 for the highest score, ties to the smaller leaf_id), score, formatted, and loss: where the texts
     of the role `assistant` lie, as starts from 0 and lengths in characters.
     """
     rank = F.row_number().over(Window.partitionBy("tree_id").orderBy(F.desc("score"), "leaf_id"))
-    chosen = branches(messages).withColumn("rank", rank)
+    chosen = _named(branches(messages)).withColumn("rank", rank)
     if best is not None:
         chosen = chosen.where(F.col("rank") <= best)
     key = ["tree_id", "leaf_id", "rank", F.col("score").alias("total")]
-    turns = chosen.select(*key, F.posexplode("path").alias("turn", "node_id")).join(messages.select("tree_id", "node_id", "role", "text"), ["tree_id", "node_id"])
+    turns = chosen.select(*key, F.posexplode("path").alias("turn", "node_id")).join(_named(messages).select("tree_id", "node_id", "role", "text"), ["tree_id", "node_id"])
     head, body = F.concat(F.lit(START), _escape_role(F.col("role")), F.lit("\n")), escape(F.col("text"))
     turns = turns.select("tree_id", "leaf_id", "rank", "total", "turn", F.concat(head, body, F.lit(END)).alias("part"), F.length(head).alias("head"), F.length(body).alias("length"), (F.col("role") == "assistant").alias("loss"))
     ahead = Window.partitionBy("tree_id", "leaf_id").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
@@ -85,7 +90,7 @@ def format_branches(messages: DataFrame, best: int | None = None) -> DataFrame:
     rows = turns.groupBy("tree_id", "leaf_id", "rank", F.col("total").alias("score")).agg(
         F.array_sort(F.collect_list(F.struct("turn", "part", "start", F.col("length").cast("long").alias("length"), "loss"))).alias("turns"))
     mask = F.transform(F.filter("turns", lambda t: t["loss"]), lambda t: F.struct(t["start"].alias("start"), t["length"].alias("length")))
-    return rows.select("tree_id", "leaf_id", "rank", "score", F.array_join(F.transform("turns", lambda t: t["part"]), "").alias("formatted"), mask.alias("loss"))
+    return rows.select("tree_id.tree_id", "leaf_id", "rank", "score", F.array_join(F.transform("turns", lambda t: t["part"]), "").alias("formatted"), mask.alias("loss"))
 
 
 def read_turns(formatted: Column) -> Column:
@@ -105,6 +110,7 @@ def as_chain(conversations: DataFrame) -> DataFrame:
     """Turns in a row as a tree in which each replies to the one before.
 
     conversations has conv_id, turn, role and text. Rows of equal turn follow each other by role and text; null turns come last.
+    Rows without a conv_id form one conversation.
     """
     number = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")).cast("long")
     return conversations.select(F.col("conv_id").alias("tree_id"), number.alias("node_id"), F.when(number > 1, number - 1).alias("parent_id"), F.lit(0.0).alias("score"), "role", "text")
