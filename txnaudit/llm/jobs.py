@@ -1,5 +1,5 @@
 """The operators over a folder of tables (`documents.parquet`, `embeddings.parquet`,
-`labels.parquet` and `conversations.parquet`).
+`labels.parquet`, `benchmark.parquet` and `conversations.parquet`).
 
 Each function takes a SparkSession and the folder. Tokenizer files are read from the folder
 in the environment variable TOKENIZER_DIR unless one is given.
@@ -13,7 +13,20 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnaudit.llm import licenses, line_dedup, near_dups, neighbours, packing, quality, repeats, sentencepiece_codec, top_products
+from txnaudit.llm import (
+    centroids,
+    compression,
+    document_tree,
+    licenses,
+    line_dedup,
+    near_dups,
+    neighbours,
+    packing,
+    quality,
+    repeats,
+    sentencepiece_codec,
+    top_products,
+)
 from txnaudit.sources.tables import read_table
 
 
@@ -80,3 +93,18 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     machine = quality.train(docs, read_table(spark, tables_dir, "labels"))
     return quality.score_quality(docs, machine).select("doc_id", quality.held_out().alias("held_out"), "score", "predicted")
+
+
+def text_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every document's text is made of, and whether simple rules and its compression let it stay."""
+    return compression.judge_texts(read_table(spark, tables_dir, "documents"))
+
+
+def documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents that fit each benchmark item best."""
+    return document_tree.rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's cluster among eight."""
+    return centroids.cluster_vectors(read_table(spark, tables_dir, "embeddings"))

@@ -15,10 +15,11 @@ LOWER[65:91] += 32
 
 
 class Words:
-    """Hashes of the words of texts, with A-Z in lower case."""
+    """Hashes of the words of texts, with A-Z in lower case unless told otherwise."""
 
-    def __init__(self):
+    def __init__(self, lower: bool = True):
         self.rolling = Rolling(2 * CHUNK)
+        self.letters = LOWER if lower else np.arange(256, dtype=np.uint8)
 
     def _stretches(self, data: np.ndarray, offsets: np.ndarray):
         """Stretches of about CHUNK bytes that cut no word and end rows where they can."""
@@ -36,7 +37,7 @@ class Words:
         """The hash of each word in order, and where each row's words begin."""
         out, counts = [], np.zeros(len(offsets) - 1, np.int64)
         for lo, hi in self._stretches(data, offsets):
-            part = LOWER[data[lo:hi]]
+            part = self.letters[data[lo:hi]]
             word = np.zeros(hi - lo + 2, bool)
             word[1:-1] = ~BLANK[part]
             edges = offsets[np.searchsorted(offsets, lo, "left"):np.searchsorted(offsets, hi, "left")] - lo
