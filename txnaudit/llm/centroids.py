@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnaudit.llm.storage import store
@@ -30,17 +30,11 @@ def whole_vectors(vectors: DataFrame, length: int) -> DataFrame:
     return kept.select("vec_id", F.transform("embedding", lambda x: F.floor(x * SCALE)).alias("v"))
 
 
-def _distance(centroid: list[int]) -> Column:
-    """The squared distance of `v` from a centroid."""
-    literal = F.expr(f"array({', '.join(f'{x}L' for x in centroid)})")
-    parts = F.zip_with("v", literal, lambda a, b: (a - b) * (a - b))
-    return F.aggregate(parts, F.lit(0).cast("bigint"), lambda total, x: total + x)
-
-
-def nearest_centroid(centroids: list[list[int]]) -> Column:
-    """(distance, cluster) of the centroid that is nearest to `v`; of equal ones, the first."""
-    return F.array_min(F.array(*(
-        F.struct(_distance(c).alias("distance"), F.lit(k).alias("cluster")) for k, c in enumerate(centroids))))
+def nearest_centroid(centroids: list[list[int]]) -> str:
+    """SQL for (distance, cluster) of the centroid that is nearest to `v`; of equal ones, the first. Distances are squared."""
+    each = (f"""struct(aggregate(zip_with(v, array({', '.join(f'{x}L' for x in centroid)}), (a, b) -> (a - b) * (a - b)),
+                    0L, (total, x) -> total + x) AS distance, {number} AS cluster)""" for number, centroid in enumerate(centroids))
+    return f"array_min(array({', '.join(each)}))"
 
 
 def _first_centroids(points: DataFrame, clusters: int, seed: int) -> list[list[int]]:
@@ -51,8 +45,9 @@ def _first_centroids(points: DataFrame, clusters: int, seed: int) -> list[list[i
 
 def _moved(points: DataFrame, centroids: list[list[int]]) -> list[list[int]]:
     """The means, rounded down, of the vectors around each centroid; one without vectors stays."""
-    sums = points.select(nearest_centroid(centroids)["cluster"].alias("cluster"), "v").groupBy("cluster").agg(
-        F.count("*").alias("n"), *(F.sum(F.get("v", F.lit(i))).alias(f"c{i}") for i in range(len(centroids[0]))))
+    sums = points.sparkSession.sql(f"""
+        SELECT cluster, count(*) AS n, {', '.join(f'sum(v[{i}])' for i in range(len(centroids[0])))}
+        FROM (SELECT {nearest_centroid(centroids)}.cluster AS cluster, v FROM {{points}}) GROUP BY cluster""", points=points)
     found = {r["cluster"]: [x // r["n"] for x in r[2:]] for r in sums.collect()}
     return [found.get(k, c) for k, c in enumerate(centroids)]
 
@@ -76,7 +71,7 @@ def cluster_vectors(vectors: DataFrame, clusters: int = CLUSTERS, rounds: int =
         before, centroids = centroids, _moved(points, centroids)
         if centroids == before:
             break
-    assigned = store(points.select("vec_id", nearest_centroid(centroids).alias("to")).select("vec_id", "to.cluster", "to.distance"), "centroids-assigned")
+    assigned = store(points.select("vec_id", F.expr(nearest_centroid(centroids)).alias("to")).select("vec_id", "to.cluster", "to.distance"), "centroids-assigned")
     inertia = {r["cluster"]: r["inertia"] for r in assigned.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
     facts = [(inertia.get(k, 0), hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for k, c in enumerate(centroids)]
     of_cluster = lambda values: F.get(F.array(*map(F.lit, values)), F.col("cluster"))
