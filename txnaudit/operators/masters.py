@@ -7,9 +7,11 @@ rows are not.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnaudit.schemas import AMOUNT_TYPE
+
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -78,6 +80,33 @@ def vendor_check_as_of(typed: DataFrame, loads: DataFrame) -> DataFrame:
                     F.coalesce("standing_now", unknown).alias("standing_now"), "rows", "amount_total"))
 
 
+def vendor_master_history(typed: DataFrame, loads: DataFrame) -> DataFrame:
+    """The loads of the master as one table of intervals, with the spend booked in each.
+
+    A vendor's interval covers successive loads with the same names and statuses, as many as there are. It ends with the
+    first load that differs or lacks the code; the last one is open (valid_to is NULL). rows and
+    amount_total count the transactions on days whose master (see :func:`vendor_check_as_of`) is a load of the interval.
+    """
+    times = _load_times(loads)
+    texts = lambda column: F.array_sort(F.collect_set(column))
+    held = loads.where(F.col("vendor_id").isNotNull()).groupBy(
+        F.array_position(_longs(times), F.unix_micros("loaded_at")).alias("load"), "vendor_id").agg(
+        texts("vendor_name").alias("names"), texts("status").alias("statuses"))
+    in_order = Window.partitionBy("vendor_id").orderBy("load")
+    goes_on = F.lag(F.struct(F.col("load") + 1, "names", "statuses")).over(in_order) == F.struct("load", "names", "statuses")
+    held = held.withColumn("starts", F.when(goes_on, 0).otherwise(1)).withColumn("interval", F.sum("starts").over(in_order))
+
+    day_end = (F.unix_date("ingested_date").cast("bigint") + 1) * MICROS_PER_DAY
+    spend = typed.where(F.col("vendor_id").isNotNull()).groupBy(
+        F.size(F.filter(_longs(times), lambda t: t < day_end)).cast("bigint").alias("load"), "vendor_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("amount").alias("amount_total"))
+    at = lambda number: F.timestamp_micros(F.get(_longs(times), number.cast("int") - 1))
+    return held.join(spend, ["load", "vendor_id"], "left").groupBy("vendor_id", "interval").agg(
+        at(F.min("load")).alias("valid_from"), at(F.max("load") + 1).alias("valid_to"),
+        F.min("names").alias("names"), F.min("statuses").alias("statuses"),
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"), F.sum("amount_total").cast(AMOUNT_TYPE).alias("amount_total")).drop("interval")
+
+
 def _code_key(code: str) -> Column:
     """Upper case without any white space."""
     return F.upper(F.regexp_replace(code, r"(?U)\s", ""))

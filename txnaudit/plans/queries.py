@@ -16,6 +16,8 @@ from txnaudit.operators import alerts as A
 from txnaudit.operators import anomaly as AN
 from txnaudit.operators import masters as MA
 from txnaudit.operators import matching as M
+from txnaudit.operators import patterns as PA
+from txnaudit.operators import payments as PY
 from txnaudit.operators import reports as RP
 from txnaudit.operators import reviews as RV
 from txnaudit.operators import rules as R
@@ -492,6 +494,12 @@ def landing_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.file_audit(Inputs(spark, tables_dir).table(T.LANDING))
 
 
+def landing_billed_before(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered rows whose vendor and invoice are in the history already, before they are loaded."""
+    inp = Inputs(spark, tables_dir)
+    return PY.billed_before(L.bind_columns(L.classify(inp.table(T.LANDING))), inp.typed)
+
+
 # ------------------------------------------------------------------ matching
 
 
@@ -516,6 +524,22 @@ def amount_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.amount_outliers(Inputs(spark, tables_dir).typed)
 
 
+def vendor_spend_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from which on a vendor's daily spend had another level."""
+    return PA.vendor_spend_changes(Inputs(spark, tables_dir).typed)
+
+
+def unusual_code_combinations(spark: SparkSession, tables_dir: str, min_expected=5, max_ratio=0.25) -> DataFrame:
+    """Vendors, accounts and cost centers booked together far less often than expected."""
+    return PA.unusual_code_combinations(Inputs(spark, tables_dir).typed, min_expected, max_ratio)
+
+
+def small_then_large_payments(spark: SparkSession, tables_dir: str, small=500, large=5000,
+                              min_run: int = 3) -> DataFrame:
+    """Large payments that directly follow a run of small ones to the same vendor."""
+    return PY.small_then_large(Inputs(spark, tables_dir).typed, small, large, min_run)
+
+
 # ------------------------------------------------------------------ learned scores
 
 
@@ -608,6 +632,14 @@ def vendor_check_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MA.vendor_check_as_of(inp.typed, inp.table(T.VENDOR_LOADS))
 
 
+def vendor_master_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weekly loads of the vendor master as validity intervals with the spend in each, stored as a table."""
+    inp = Inputs(spark, tables_dir)
+    wh = Warehouse(spark, new_work_dir(spark, "vendor-history"))
+    wh.overwrite("vendor_master_history", MA.vendor_master_history(inp.typed, inp.table(T.VENDOR_LOADS)))
+    return wh.read("vendor_master_history")
+
+
 def master_code_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Master codes that unknown codes miss only by case or white space."""
     inp = Inputs(spark, tables_dir)

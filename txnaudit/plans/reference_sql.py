@@ -516,3 +516,52 @@ SELECT u.kind, u.code, CASE WHEN count(*) = 1 THEN min(k.code) END AS suggestion
        any_value(u.rows) AS rows, any_value(u.amount_total) AS amount_total
 FROM unknown u JOIN known k ON k.kind = u.kind AND upper(regexp_replace(k.code, '[\\s\\pZ]', '', 'g')) = u.key
 WHERE u.key <> '' GROUP BY u.kind, u.code"""
+
+VENDOR_MASTER_HISTORY = f"""WITH {TYPED_CTE}, loads AS (
+  SELECT loaded_at, row_number() OVER (ORDER BY loaded_at) AS load FROM (SELECT DISTINCT loaded_at FROM vendor_master_loads)
+), state AS (
+  SELECT load, vendor_id,
+         coalesce(list_sort(list(DISTINCT vendor_name) FILTER (WHERE vendor_name IS NOT NULL)), []) AS names,
+         coalesce(list_sort(list(DISTINCT status) FILTER (WHERE status IS NOT NULL)), []) AS statuses
+  FROM vendor_master_loads JOIN loads USING (loaded_at) WHERE vendor_id IS NOT NULL GROUP BY ALL
+), runs AS (
+  SELECT *, load - row_number() OVER (PARTITION BY vendor_id, names, statuses ORDER BY load) AS run FROM state
+), intervals AS (
+  SELECT vendor_id, names, statuses, min(load) AS first_load, max(load) AS last_load FROM runs GROUP BY vendor_id, names, statuses, run
+), spend AS (
+  SELECT vendor_id, amount, (SELECT count(*) FROM loads WHERE CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) <= ingested_date) AS load FROM typed
+)
+SELECT i.vendor_id, (SELECT loaded_at FROM loads WHERE load = first_load) AS valid_from,
+       (SELECT loaded_at FROM loads WHERE load = last_load + 1) AS valid_to, names, statuses,
+       count(s.load) AS rows, sum(s.amount) AS amount_total
+FROM intervals i LEFT JOIN spend s ON s.vendor_id = i.vendor_id AND s.load BETWEEN first_load AND last_load
+GROUP BY i.vendor_id, names, statuses, first_load, last_load"""
+
+UNUSUAL_CODE_COMBINATIONS = f"""WITH {TYPED_CTE}, r AS (
+  SELECT vendor_id, gl_account, cost_center FROM typed
+  WHERE vendor_id IS NOT NULL AND gl_account IS NOT NULL AND cost_center IS NOT NULL
+), n AS (SELECT count(*) AS n FROM r),
+v AS (SELECT vendor_id, count(*) AS c FROM r GROUP BY ALL), g AS (SELECT gl_account, count(*) AS c FROM r GROUP BY ALL),
+k AS (SELECT cost_center, count(*) AS c FROM r GROUP BY ALL),
+together AS (
+  SELECT vendor_id, gl_account, cost_center, count(*) AS rows FROM r
+  GROUP BY GROUPING SETS ((vendor_id, gl_account), (vendor_id, cost_center), (gl_account, cost_center), (vendor_id, gl_account, cost_center))
+), expected AS (
+  SELECT t.*, CAST(n AS DOUBLE) * coalesce(v.c / n, 1) * coalesce(g.c / n, 1) * coalesce(k.c / n, 1) AS expected_rows
+  FROM together t CROSS JOIN n LEFT JOIN v USING (vendor_id) LEFT JOIN g USING (gl_account) LEFT JOIN k USING (cost_center)
+)
+SELECT vendor_id, gl_account, cost_center, rows, expected_rows FROM expected
+WHERE expected_rows >= 5 - 1e-9 AND rows <= 0.25 * expected_rows + 1e-9"""
+
+SMALL_THEN_LARGE_PAYMENTS = f"""WITH {TYPED_CTE}, r AS (
+  SELECT DISTINCT vendor_id, transaction_id, created_at, amount FROM typed
+  WHERE vendor_id IS NOT NULL AND created_at IS NOT NULL AND amount > 0
+), larges AS (
+  SELECT l.*, (SELECT max(o.created_at) FROM r o WHERE o.vendor_id = l.vendor_id AND o.created_at < l.created_at AND o.amount >= 500) AS since
+  FROM r l WHERE amount >= 5000
+)
+SELECT l.vendor_id, l.transaction_id, l.created_at, l.amount, count(*) AS small_rows, sum(s.amount) AS small_total,
+       min(s.created_at) AS run_start
+FROM larges l JOIN r s ON s.vendor_id = l.vendor_id AND s.amount < 500 AND s.created_at < l.created_at
+  AND (l.since IS NULL OR s.created_at > l.since)
+GROUP BY l.vendor_id, l.transaction_id, l.created_at, l.amount HAVING count(*) >= 3"""

@@ -5,7 +5,7 @@ name, and the order below is the order tables are written in.
 """
 
 from pyspark.sql.types import (
-    BooleanType, DataType, DateType, DecimalType, DoubleType, LongType, StringType, StructField,
+    ArrayType, BooleanType, DataType, DateType, DecimalType, DoubleType, LongType, StringType, StructField,
     StructType, TimestampType,
 )
 
@@ -53,6 +53,11 @@ VENDOR_MASTER = _schema("vendor_id STRING, vendor_name STRING, status STRING")
 
 COST_CENTER_MASTER = _schema("cost_center STRING, department STRING, status STRING")
 
+VENDOR_MASTER_HISTORY = StructType([
+    StructField("vendor_id", StringType()), StructField("valid_from", TimestampType()), StructField("valid_to", TimestampType()),
+    StructField("names", ArrayType(StringType())), StructField("statuses", ArrayType(StringType())),
+    StructField("rows", LongType()), StructField("amount_total", DecimalType(38, 9))])
+
 ALERTS = _schema(
     "run_date DATE, reason STRING, subject STRING, body STRING")
 

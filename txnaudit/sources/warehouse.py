@@ -27,6 +27,7 @@ TABLES: dict[str, tuple[StructType, str | None]] = {
     "daily_validation_summary": (schemas.DAILY_SUMMARY, "run_date"),
     "vendor_master": (schemas.VENDOR_MASTER, None),
     "cost_center_master": (schemas.COST_CENTER_MASTER, None),
+    "vendor_master_history": (schemas.VENDOR_MASTER_HISTORY, None),
     "alerts": (schemas.ALERTS, "run_date"),
     "landing_quarantine": (schemas.LANDING_QUARANTINE, "ingested_date"),
     "landing_loads": (schemas.LANDING_LOADS, "ingested_date"),

@@ -12,7 +12,7 @@ touches from all rows landed so far and replaces those days downstream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
@@ -26,6 +26,8 @@ from txnaudit.sources import landing as L
 from txnaudit.sources.warehouse import Warehouse
 
 ISSUE_COUNTS_SCHEMA = "rule_name string, severity string, cnt bigint, run_date date"
+VENDOR_DAYS_SCHEMA = "vendor_id string, rule_name string, exceptions bigint, run_date date"
+VENDOR_ALERTS_SCHEMA = "vendor_id string, rule_name string, first_day date, alerted_day date, batch bigint"
 
 
 def landed_raw(spark: SparkSession, path: str) -> DataFrame:
@@ -89,6 +91,16 @@ def start_day_validation(spark: SparkSession, raw_stream: DataFrame, wh: Warehou
             .start())
 
 
+def _replace_days(counts: DataFrame, days: list[str], path: str) -> None:
+    """Replace the day partitions (run_date) of a table of counts; a day without any keeps no stale ones."""
+    written = Observation()
+    (counts.observe(written, F.collect_set(F.col("run_date").cast("string")).alias("days"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_date").parquet(path))
+    for d in set(days) - set(written.get["days"]):
+        counts.drop("run_date").limit(0).write.mode("overwrite").parquet(f"{path}/run_date={d}")
+
+
 def start_exception_counts(spark: SparkSession, raw_stream: DataFrame, counts_path: str,
                            vendors: DataFrame, cost_centers: DataFrame, landed_path: str,
                            checkpoint: str, threshold=5000) -> StreamingQuery:
@@ -105,15 +117,7 @@ def start_exception_counts(spark: SparkSession, raw_stream: DataFrame, counts_pa
         typed = typed.where(F.col("ingested_date").isin([F.lit(d).cast("date") for d in days]))
         counts = S.issue_counts(R.validate(typed, R.builtin_rules(threshold), vendors,
                                            cost_centers))
-        out = counts.select("rule_name", "severity", "cnt", "run_date")
-        counted = Observation()
-        (out.observe(counted, F.collect_set(F.col("run_date").cast("string")).alias("days"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_date").parquet(counts_path))
-        # a touched day whose rows now raise no exception keeps no stale counts
-        for d in set(days) - set(counted.get["days"]):
-            empty = spark.createDataFrame([], "rule_name string, severity string, cnt bigint")
-            empty.write.mode("overwrite").parquet(f"{counts_path}/run_date={d}")
+        _replace_days(counts.select("rule_name", "severity", "cnt", "run_date"), days, counts_path)
 
     return (raw_stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
             .start())
@@ -123,3 +127,66 @@ def read_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     """The counts table kept by :func:`start_exception_counts`."""
     return spark.read.schema(ISSUE_COUNTS_SCHEMA).parquet(counts_path).select(
         "run_date", "rule_name", "severity", "cnt")
+
+
+def vendor_episodes(vendor_days: DataFrame, quiet_days: int = 7) -> DataFrame:
+    """Exceptions of one vendor and control as episodes: (vendor_id, rule_name, first_day, last_day, exceptions).
+
+    An episode lasts as long as each day with exceptions is at most ``quiet_days`` after the one before.
+    vendor_days has one row per vendor, control and day. Exceptions without a vendor form episodes of their own.
+    """
+    in_order = Window.partitionBy("vendor_id", "rule_name").orderBy("run_date")
+    opens = F.coalesce(F.datediff("run_date", F.lag("run_date").over(in_order)) > quiet_days, F.lit(True))
+    numbered = vendor_days.withColumn("_opens", opens.cast("int")).withColumn("_episode", F.sum("_opens").over(in_order))
+    return numbered.groupBy("vendor_id", "rule_name", "_episode").agg(
+        F.min("run_date").alias("first_day"), F.max("run_date").alias("last_day"),
+        F.sum("exceptions").alias("exceptions")).drop("_episode")
+
+
+def start_vendor_alerts(spark: SparkSession, raw_stream: DataFrame, days_path: str, alerts_path: str,
+                        landed_path: str, checkpoint: str, quiet_days: int = 7, threshold=5000) -> StreamingQuery:
+    """Alert on a vendor's severe exceptions when an episode opens, and not again while it lasts.
+
+    Each batch judges the days it touches on all their landed rows and replaces their counts (read them with
+    :func:`read_vendor_days`). An episode of a vendor and control it touched raises an alert (:func:`read_vendor_alerts`) unless an
+    earlier batch alerted on one of its days. A batch overwrites its own alerts and looks at those of earlier
+    ones alone, so a replay after a restart neither loses nor repeats any. A late row that joins two
+    episodes raises none; one that was alerted and turns out clean keeps its alert.
+    """
+    severe = [R.positive(), R.unique_pair(), R.approval(threshold)]
+    key = ["vendor_id", "rule_name"]
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        _land(batch, landed_path, batch_id)
+        days = _touched_days(batch)
+        if not days:
+            return
+        touched = F.col("ingested_date").isin([F.lit(d).cast("date") for d in days])
+        exceptions = R.validate(normalize(landed_raw(spark, landed_path)).where(touched), severe)
+        _replace_days(exceptions.groupBy(*key, "run_date").agg(F.count(F.lit(1)).alias("exceptions")).select(
+            *key, "exceptions", "run_date"), days, days_path)
+
+        known = read_vendor_days(spark, days_path)
+        same = lambda a, b: a["vendor_id"].eqNullSafe(b["vendor_id"]) & (a["rule_name"] == b["rule_name"])
+        now = known.where(F.col("run_date").isin([F.lit(d).cast("date") for d in days])).groupBy(*key).agg(
+            F.max("run_date").alias("alerted_day"))
+        episodes = vendor_episodes(known.join(now, same(known, now), "left_semi"), quiet_days)
+        told = read_vendor_alerts(spark, alerts_path).where(F.col("batch") < batch_id)
+        new = episodes.join(told, same(episodes, told) & told["alerted_day"].between(
+            episodes["first_day"], episodes["last_day"]), "left_anti")
+        (new.select(*key, "first_day", F.col("last_day").alias("alerted_day"))
+         .write.mode("overwrite").parquet(f"{alerts_path}/batch={batch_id}"))
+
+    spark.createDataFrame([], VENDOR_ALERTS_SCHEMA).drop("batch").write.mode("overwrite").parquet(f"{alerts_path}/batch=-1")
+    return (raw_stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+            .start())
+
+
+def read_vendor_days(spark: SparkSession, days_path: str) -> DataFrame:
+    """Severe exceptions per vendor, control and day, as kept by :func:`start_vendor_alerts`."""
+    return spark.read.schema(VENDOR_DAYS_SCHEMA).parquet(days_path)
+
+
+def read_vendor_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
+    """The alerts raised by :func:`start_vendor_alerts`, with the batch that raised each."""
+    return spark.read.schema(VENDOR_ALERTS_SCHEMA).parquet(alerts_path)
