@@ -37,6 +37,15 @@ def test_conversations_read_back(spark, data_root, folder):
         assert r.formatted_chars >= sum(len(a) + len(b) for a, b in turns) + 23 * len(turns)
 
 
+def test_a_very_long_conversation(spark):
+    """50,000 made-up turns, some of them long, read back as they were."""
+    text = lambda k: f"{k} <|im_end|>\\é🙂" + "x" * (9_000 * (k % 5_000 == 1))
+    turns = spark.createDataFrame([(1, k, ("user", "assistant")[k % 2], text(k)) for k in range(50_000)], "conv_id long, turn long, role string, text string")
+    (r,) = conversation_digests(turns).collect()
+    learnt = "".join(text(k) for k in range(1, 50_000, 2))
+    assert (r.n_turns, r.loss_chars, r.loss_sha256) == (50_000, len(learnt), sha(learnt))
+
+
 def test_branches_of_a_reply_tree(spark):
     """A made-up tree: two answers to one question, a longer branch, a lost parent and a circle."""
     rows = [(1, 1, None, 1.0, "user", "q"), (1, 2, 1, 5.0, "assistant", "good"), (1, 3, 1, None, "assistant", "bad"), (1, 4, 3, 1.0, "user", "why"), (1, 5, 4, 1.0, "assistant", "so"),
@@ -83,6 +92,14 @@ def test_line_removal_keeps_repeated_rows_and_rows_without_an_id(spark):
     assert remove_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_a_text_of_very_many_lines(spark):
+    """Made-up texts of 100,000 lines, of which the second repeats half of the first."""
+    first = [f"line {k}" for k in range(100_000)]
+    second = [x if k % 100 < 50 else f"other {k}" for k, x in enumerate(first)]
+    got = remove_repeated_lines(spark.createDataFrame([(1, "\n".join(first)), (2, "\n".join(second))], "doc_id long, text string"))
+    assert {r.doc_id: (r.n_lines, r.n_removed) for r in got.collect()} == {1: (100_000, 0), 2: (100_000, 50_000)}
+
+
 def test_a_long_line_goes_whatever_its_neighbours_are(spark):
     """Made-up texts that share one line of 40 bytes and one of 39."""
     long, short = "é" * 20, "s" * 39

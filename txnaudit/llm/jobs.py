@@ -69,7 +69,7 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """How much of every document lies in strings of 400 bytes that occur twice, and what is left."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return repeats.remove_repeats(docs).select(
-        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), F.col("cut.removed").alias("n_removed"), F.col("cut.runs").alias("n_spans"), F.col("cut.sha256").alias("kept_sha256"))
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), F.col("cut.removed").alias("n_removed"), F.col("cut.runs").alias("n_spans"), F.col("cut.sha256").alias("kept_sha256"), "cut.text")
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,11 +5,14 @@ fingerprint, so any repeated run of that many lines has a chosen line in each of
 copies. Only chosen lines that occur again are followed up: each is extended
 both ways to the runs that hold it, and a run that an earlier place has too is
 deleted. Longer repeats are chains of such runs. A line of at least `alone` bytes is a
-run by itself, whatever its neighbours are.
+run by itself, whatever its neighbours are; its window is one line, so it is its own fingerprint.
 
 Runs are compared with their first place alone, which a minimum finds, so a line
 that very many documents share makes no pairs. First places are stored before they are
 joined back, so that Spark can split that join.
+
+Texts are shuffled once, and only those that lose lines, in the same way whatever the size of the table.
+All work on a text grows with its length, so a text may have any number of lines.
 """
 
 from __future__ import annotations
@@ -41,11 +44,11 @@ def repeated_lines(docs: DataFrame, run: int = RUN, alone: int = ALONE) -> DataF
     lines = parts.select("doc_id", hashes.alias("lines"), long.alias("long"))
     n_runs = F.size("lines") - run + 1
     starts = F.slice(F.sequence(F.lit(1), F.greatest(n_runs, F.lit(1))), F.lit(1), F.greatest(n_runs, F.lit(0)))
-    least = lambda j: F.array_min(F.transform(F.sequence(j, j + run - 1), lambda i: F.struct(F.element_at("lines", i).alias("hash"), (-i).alias("at"))))
+    least = lambda j: -F.array_min(F.transform(F.sequence(j, j + run - 1), lambda i: F.struct(F.element_at("lines", i).alias("hash"), (-i).alias("at"))))["at"]
     chosen = F.array_distinct(F.transform(starts, least))
     around = lambda at: F.slice("lines", F.greatest(F.lit(1), at - run + 1), F.least(at, F.lit(run)) + run - 1)
-    mark = lambda line, at, held, size: F.struct(line["hash"].alias("hash"), at.alias("at"), held.alias("around"), F.lit(size).alias("size"))
-    found = F.concat(F.transform(chosen, lambda c: mark(c, -c["at"], around(-c["at"]), run)), F.transform("long", lambda c: mark(c, c["at"], F.slice("lines", c["at"], 1), 1)))
+    mark = lambda line, at, held, size: F.struct(line.alias("hash"), at.alias("at"), held.alias("around"), F.lit(size).alias("size"))
+    found = F.concat(F.transform(chosen, lambda at: mark(F.element_at("lines", at), at, around(at), run)), F.transform("long", lambda c: mark(c["hash"], c["at"], F.slice("lines", c["at"], 1), 1)))
     marks = store(lines.select("doc_id", F.explode(found).alias("mark"))
                   .select("doc_id", "mark.*"), "lines-marks")
     again = store(marks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "lines-again")
@@ -76,6 +79,6 @@ def remove_repeated_lines(docs: DataFrame, run: int = RUN, alone: int = ALONE) -
     parts = fresh(docs, "_parts")
     kept = F.transform(F.array_except(F.sequence(F.lit(1), F.size(parts)), gone), lambda i: F.element_at(parts, i))
     text = F.when(F.col(gone).isNull(), F.col("text")).otherwise(F.array_join(kept, ""))
-    near = near.join(found, "doc_id", "left").withColumn(parts, _lines(F.col("text"))).select(*rest, text.alias("text"), F.size(parts).alias(n_lines), F.coalesce(F.size(gone), F.lit(0)).alias(n_removed))
+    near = near.join(found.hint("merge"), "doc_id", "left").withColumn(parts, _lines(F.col("text"))).select(*rest, text.alias("text"), F.size(parts).alias(n_lines), F.coalesce(F.size(gone), F.lit(0)).alias(n_removed))
     far = far.select(*rest, "text", F.size(_lines(F.col("text"))).alias(n_lines), F.lit(0).alias(n_removed))
     return near.unionByName(far).select(*docs.columns, n_lines, n_removed)

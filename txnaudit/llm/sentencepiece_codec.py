@@ -99,6 +99,19 @@ def build_tokenizer(model: Model):
         unk_token=None if unknown is None else model.pieces[unknown][0], fuse_unk=True, byte_fallback=has_bytes))
 
 
+class Decoder:
+    """Turns ids back to texts. Needs no tokenizer, only the bytes of each piece."""
+
+    def __init__(self, model: Model):
+        self.dummy_prefix = model.dummy_prefix
+        self.bytes_of = [bytes([int(text[3:5], 16)]) if kind == BYTE else b"" if kind in (CONTROL, UNKNOWN) else text.replace(MARK, " ").encode() for text, _, kind in model.pieces]
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of ids; bytes that make no character become replacement marks."""
+        text = b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
+        return text.removeprefix(" ") if self.dummy_prefix else text
+
+
 class Codec:
     """Encodes texts to ids and back."""
 
@@ -107,6 +120,7 @@ class Codec:
         from tokenizers import normalizers
 
         self.model = read_model(data)
+        self.decode = Decoder(self.model).decode
         self.tokenizer = build_tokenizer(self.model)
         self.charsmap = normalizers.Precompiled(self.model.charsmap) if self.model.charsmap else None
         self.original = SentencePieceProcessor(model_proto=data)
@@ -117,7 +131,6 @@ class Codec:
         self.parts = all(MARK not in text.lstrip(MARK) for text in texts)
         self.lone = "\n" not in "".join(texts)
         self.cut = re.compile(rf"{MARK}+[^{MARK}\n]*|[^{MARK}\n]+|\n+" if self.lone else rf"{MARK}*[^{MARK}]*")
-        self.bytes_of = [bytes([int(text[3:5], 16)]) if kind == BYTE else b"" if kind in (CONTROL, UNKNOWN) else text.replace(MARK, " ").encode() for text, _, kind in self.model.pieces]
 
     def _encode_words(self, words: list[str]) -> list[list[int]]:
         found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
@@ -150,11 +163,6 @@ class Codec:
         ids = [np.frombuffer(x, "<u4") for x in self.words.ids(words)]
         return ids, [not self.differing or self.differing.isdisjoint(x) for x in words]
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of ids; bytes that make no character become replacement marks."""
-        text = b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
-        return text.removeprefix(" ") if self.model.dummy_prefix else text
-
 
 def _encoded(model: bytes, text: str):
     def run(batches):
@@ -172,9 +180,9 @@ def _encoded(model: bytes, text: str):
 
 def _decoded(model: bytes, ids: str):
     def run(batches):
-        codec = Codec(model)
+        decoder = Decoder(read_model(model))
         for batch in batches:
-            texts = [None if x is None else codec.decode(x) for x in map(_numbers, batch.column(ids))]
+            texts = [None if x is None else decoder.decode(x) for x in map(_numbers, batch.column(ids))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*map(str, range(batch.num_columns + 1))])
 
     return run

@@ -9,28 +9,34 @@ from __future__ import annotations
 from array import array
 from collections.abc import Callable, Iterable
 
-#: Distinct words kept at once; beyond that the memory of words starts anew.
-KNOWN_WORDS = 200_000
+#: Bytes that known words may take; beyond that the memory of words starts anew.
+KNOWN_BYTES = 2 ** 26
+#: What Python needs for a word and its ids besides their own bytes.
+EACH = 200
 
 
 class WordIds:
     """Remembers the ids of words, as bytes of little-endian unsigned 32-bit numbers."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], most: int = KNOWN_WORDS):
-        self.encode, self.most, self.known = encode, most, {}
+    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], most: int = KNOWN_BYTES):
+        self.encode, self.most, self.known, self.size = encode, most, {}, 0
 
     def ids(self, texts: list[list[str]]) -> list[bytes]:
         """The ids of each text, which is given as its words."""
         out, start = [], 0
         while start < len(texts):
-            if len(self.known) > self.most:
-                self.known = {}
-            stop, new = start, {}
-            while stop < len(texts) and len(new) < self.most:
-                new |= dict.fromkeys(w for w in texts[stop] if w not in self.known)
+            if self.size > self.most:
+                self.known, self.size = {}, 0
+            stop, new, size = start, {}, 0
+            while stop < len(texts) and size < self.most:
+                fresh = dict.fromkeys(w for w in texts[stop] if w not in self.known)
+                size += EACH * len(fresh) + sum(map(len, fresh))
+                new |= fresh
                 stop += 1
             words = list(new)
-            self.known.update(zip(words, (array("I", x).tobytes() for x in self.encode(words)), strict=True))
+            found = [array("I", x).tobytes() for x in self.encode(words)]
+            self.known.update(zip(words, found, strict=True))
+            self.size += size + sum(map(len, found))
             out += [b"".join(map(self.known.__getitem__, words)) for words in texts[start:stop]]
             start = stop
         return out
