@@ -146,16 +146,19 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     widths = [min(w, length) for w in WIDTHS]
     nodes = store(docs.where(F.octet_length("text") >= length).mapInArrow(_anchors(length, widths[0]), NODES), "repeats-nodes")
-    found = None
+    found, used = None, []
     for had, width in zip(widths, [*widths[1:], 0], strict=True):
         judged = _judge(nodes)
+        used.append(judged)
         settled = judged.where("settled").select("doc_id", (F.col("spot") - F.col("before")).alias("begins"), (F.col("spot") + F.col("after")).alias("ends"))
         found = settled if found is None else found.unionByName(settled)
         if width:
             still = judged.where("open").groupBy("doc_id").agg(F.collect_list(F.struct("spot", "low")).alias("nodes"))
             near, _ = divide(docs, still, "doc_id")
-            nodes = store(near.join(still, "doc_id").mapInArrow(_split(length, had, width), NODES), "repeats-nodes")
-    return found.groupBy("doc_id").agg(F.collect_list(F.struct("begins", "ends")).alias("spans"))
+            nodes = store(near.join(still.hint("merge"), "doc_id").mapInArrow(_split(length, had, width), NODES), "repeats-nodes")
+    found = store(found.groupBy("doc_id").agg(F.collect_list(F.struct("begins", "ends")).alias("spans")), "repeats-found")
+    release(*used)
+    return found
 
 
 def _merged(begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -192,10 +195,11 @@ def repeated_passages(docs: DataFrame, words: int) -> DataFrame:
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     codes = F.transform(F.filter(F.split("text", r"\s+"), lambda w: w != ""), lambda w: F.hash(w))
     coded = store(docs.select("doc_id", codes.alias("codes")).where(F.size("codes") >= words).select("doc_id", _joined("codes").alias("text")), "repeats-coded")
-    found = store(repeated_spans(coded, words * CODE), "repeats-passages")
-    release(coded)
-    near, _ = divide(docs, found, "doc_id")
-    return near.join(found, "doc_id").select("doc_id", _in_bytes("text", "spans").alias("spans"))
+    coded_spans = repeated_spans(coded, words * CODE)
+    near, _ = divide(docs, coded_spans, "doc_id")
+    found = store(near.join(coded_spans.hint("merge"), "doc_id").select("doc_id", _in_bytes("text", "spans").alias("spans")), "repeats-passages")
+    release(coded, coded_spans)
+    return found
 
 
 @F.arrow_udf(CUT)
@@ -229,10 +233,12 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, words: int | None = No
     spans_name, cut = fresh(docs, "_spans"), fresh(docs, "cut")
     found = repeated_spans(docs, length)
     if words is not None:
-        found = found.unionByName(repeated_passages(docs, words)).groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
-    found = store(found, "repeats-spans").withColumnRenamed("spans", spans_name)
+        both = [found, repeated_passages(docs, words)]
+        found = store(both[0].unionByName(both[1]).groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans")), "repeats-spans")
+        release(*both)
+    found = found.withColumnRenamed("spans", spans_name)
     near, far = divide(docs, found, "doc_id")
     text = F.coalesce("text", F.lit(""))
-    near = near.join(found, "doc_id", "left").withColumn(cut, _cut(text, spans_name)).select(*docs.columns, cut)
+    near = near.join(found.hint("merge"), "doc_id", "left").withColumn(cut, _cut(text, spans_name)).select(*docs.columns, cut)
     return near.unionByName(far.withColumn(cut, F.struct(
         text.alias("text"), F.sha2(F.encode(text, "UTF-8"), 256).alias("sha256"), F.lit(0).cast("long").alias("removed"), F.lit(0).cast("long").alias("runs"))))
