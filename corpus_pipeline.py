@@ -42,7 +42,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     apply_recommended(spark)
     gone = store(near_dups.near_duplicates(docs).where("not kept").select("doc_id"), "pipeline-gone")
     near, far = divide(docs, gone, "doc_id")
-    return near.join(gone, "doc_id", "left_anti").select(*docs.columns).unionByName(far)
+    return near.join(gone.hint("merge"), "doc_id", "left_anti").select(*docs.columns).unionByName(far)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
