@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 import struct
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -164,9 +165,15 @@ class Codec:
         return ids, [not self.differing or self.differing.isdisjoint(x) for x in words]
 
 
+@lru_cache(maxsize=1)
+def _codec(model: bytes) -> Codec:
+    """One codec for all tasks of a worker process, as a new one for each would add up."""
+    return Codec(model)
+
+
 def _encoded(model: bytes, text: str):
     def run(batches):
-        codec = Codec(model)
+        codec = _codec(model)
         for batch in batches:
             for at in range(0, len(batch), 200):
                 part = batch.slice(at, 200)
