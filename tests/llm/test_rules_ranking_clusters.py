@@ -60,7 +60,7 @@ def test_compression_keeps_prose_and_rejects_loops_and_noise(spark, data_root):
     numbered = "\n".join(f"{k} the same line of text comes again and again in this file" for k in range(300))
     half = " ".join("".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 9))) for _ in range(1500)) + noise
     made = spark.createDataFrame(list(enumerate([noise, numbered, half])), "doc_id long, text string")
-    assert [(r.base_failed, r.kept) for r in judge_texts(made).orderBy("doc_id").collect()][::2] == [(False, False)] * 2
+    assert [(r.base_failed, r.kept) for r in judge_texts(made).orderBy("doc_id").collect()] == [(False, False), (True, False), (False, False)]
     assert judge_texts(made.limit(0)).count() == 0
 
 
