@@ -24,6 +24,27 @@ def _longs(values: list[int]) -> Column:
     return F.array(*[F.lit(v).cast("bigint") for v in values]).cast("array<bigint>")
 
 
+def _load_of(day: str, times: list[int]) -> Column:
+    """The latest load of that UTC day or earlier; NULL before the first one."""
+    day_end = (F.unix_date(day).cast("bigint") + 1) * MICROS_PER_DAY
+    return F.array_max(F.filter(_longs(times), lambda t: t < day_end))
+
+
+def _standings(loads: DataFrame) -> DataFrame:
+    """(load, vendor_id, standing): INACTIVE where a load has the code as inactive and never as active, else GOOD."""
+    active, inactive = (F.max(F.coalesce(F.col("status") == s, F.lit(False))) for s in ("ACTIVE", "INACTIVE"))
+    return loads.where(F.col("vendor_id").isNotNull()).groupBy(
+        F.unix_micros("loaded_at").alias("load"), "vendor_id").agg(
+        F.when(inactive & ~active, "INACTIVE").otherwise("GOOD").alias("standing"))
+
+
+def with_standing(df: DataFrame, loads: DataFrame, day: str) -> DataFrame:
+    """Add ``standing``, the vendor's in the master of the row's day: UNKNOWN, INACTIVE or GOOD, and NULL before the first load."""
+    dated = df.withColumn("load", _load_of(day, _load_times(loads)))
+    return dated.join(_standings(loads), ["load", "vendor_id"], "left").withColumn(
+        "standing", F.when(F.col("load").isNotNull(), F.coalesce("standing", F.lit("UNKNOWN")))).drop("load")
+
+
 def vendor_master_drift(loads: DataFrame) -> DataFrame:
     """Codes that joined, left or changed name or status from one load to the next.
 
@@ -61,15 +82,10 @@ def vendor_check_as_of(typed: DataFrame, loads: DataFrame) -> DataFrame:
     per day and vendor.
     """
     times = _load_times(loads)
-    day_end = (F.unix_date("ingested_date").cast("bigint") + 1) * MICROS_PER_DAY
     spend = typed.where(F.col("vendor_id").isNotNull()).groupBy("ingested_date", "vendor_id").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("amount").alias("amount_total"))
-    spend = spend.withColumn("load", F.array_max(F.filter(_longs(times), lambda t: t < day_end))).where(
-        F.col("load").isNotNull())
-    active, inactive = (F.max(F.coalesce(F.col("status") == s, F.lit(False))) for s in ("ACTIVE", "INACTIVE"))
-    held = loads.where(F.col("vendor_id").isNotNull()).groupBy(
-        F.unix_micros("loaded_at").alias("load"), "vendor_id").agg(
-        F.when(inactive & ~active, "INACTIVE").otherwise("GOOD").alias("standing"))
+    spend = spend.withColumn("load", _load_of("ingested_date", times)).where(F.col("load").isNotNull())
+    held = _standings(loads)
     latest = held.where(F.col("load") == F.lit(times[-1] if times else None)).select(
         "vendor_id", F.col("standing").alias("standing_now"))
     unknown = F.lit("UNKNOWN")

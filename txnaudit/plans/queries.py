@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from txnaudit.operators import alerts as A
 from txnaudit.operators import anomaly as AN
+from txnaudit.operators import investigations as IV
 from txnaudit.operators import masters as MA
 from txnaudit.operators import matching as M
 from txnaudit.operators import patterns as PA
@@ -29,7 +30,7 @@ from txnaudit.operators import synthetic as SY
 from txnaudit.operators.normalize import normalize, typed_for_dates
 from txnaudit.plans import pipelines as P
 from txnaudit.plans import repairs as RE
-from txnaudit.session import new_work_dir
+from txnaudit.session import new_work_dir, stored
 from txnaudit.sources import csv_files
 from txnaudit.sources import landing as L
 from txnaudit.sources import tables as T
@@ -206,12 +207,13 @@ def summary_lookup(spark: SparkSession, tables_dir: str, run_date="2026-03-02")
 
 
 def _alert_inputs(spark, tables_dir, percent=DEFAULT_ALERT_PERCENT, k: int = 8):
-    inp = Inputs(spark, tables_dir)
+    """Summary, gate and ranked issues. Both day tables are small and stored, so reports read them instead of judging rows again."""
     stamp = R.run_timestamp()
-    exceptions = inp.exceptions(detected_at=stamp)
-    summary = S.summary_from_flags(inp.flagged(), stamp)
+    flagged = stored(Inputs(spark, tables_dir).flagged().select(
+        "ingested_date", "transaction_id", "amount", "vendor_id", "invoice_id", R.VIOLATIONS), "flagged-rows")
+    summary = stored(S.summary_from_flags(flagged, stamp), "day-summary")
     gate = A.alert_gate(summary, percent)
-    top = S.top_issues(S.issue_counts(exceptions), k)
+    top = S.top_issues(stored(S.issue_counts(R.as_exceptions(flagged, stamp)), "day-issues"), k)
     return summary, gate, top
 
 
@@ -540,6 +542,24 @@ def small_then_large_payments(spark: SparkSession, tables_dir: str, small=500, l
     return PY.small_then_large(Inputs(spark, tables_dir).typed, small, large, min_run)
 
 
+def exception_case_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every flagged transaction with its broken controls, decisions so far, other bills and the vendor's standing."""
+    inp = Inputs(spark, tables_dir)
+    return IV.exception_case_files(inp.exceptions(), inp.typed, inp.table(T.VENDOR_LOADS), inp.reviews)
+
+
+def control_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every user-defined control, active or not, would flag in the whole history."""
+    inp = Inputs(spark, tables_dir)
+    return IV.control_backtest(inp.flagged(), R.check_rules(inp.control_rules), inp.reviews)
+
+
+def vendor_risk_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendors by their ties, over invoices and cost centers, to vendors with confirmed exceptions."""
+    inp = Inputs(spark, tables_dir)
+    return IV.vendor_risk_rank(inp.typed, inp.reviews)
+
+
 # ------------------------------------------------------------------ learned scores
 
 

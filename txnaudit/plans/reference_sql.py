@@ -565,3 +565,29 @@ SELECT l.vendor_id, l.transaction_id, l.created_at, l.amount, count(*) AS small_
 FROM larges l JOIN r s ON s.vendor_id = l.vendor_id AND s.amount < 500 AND s.created_at < l.created_at
   AND (l.since IS NULL OR s.created_at > l.since)
 GROUP BY l.vendor_id, l.transaction_id, l.created_at, l.amount HAVING count(*) >= 3"""
+
+EXCEPTION_CASE_FILES = (_EXC.rstrip("\n") + ",\n" + _DECISIONS + """, cases AS (
+  SELECT e.run_date, e.transaction_id, e.vendor_id, e.invoice_id, e.amount,
+         list_sort(list(DISTINCT e.rule_name)) AS rules,
+         coalesce(list_sort(list(DISTINCT e.rule_name) FILTER (WHERE d.decision = 'CONFIRMED')), []) AS confirmed,
+         coalesce(list_sort(list(DISTINCT e.rule_name) FILTER (WHERE d.decision = 'DISMISSED')), []) AS dismissed,
+         coalesce(list_sort(list(DISTINCT e.rule_name) FILTER (
+           WHERE d.decision IS NULL OR d.decision NOT IN ('CONFIRMED', 'DISMISSED'))), []) AS open,
+         (SELECT max(loaded_at) FROM vendor_master_loads
+          WHERE CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) <= e.run_date) AS load
+  FROM exceptions e LEFT JOIN decisions d ON d.transaction_id = e.transaction_id AND d.rule_name = e.rule_name
+  GROUP BY e.run_date, e.transaction_id, e.vendor_id, e.invoice_id, e.amount
+), bills AS (
+  SELECT vendor_id, invoice_id, ingested_date, count(*) AS n FROM typed GROUP BY ALL
+), standings AS (
+  SELECT loaded_at, vendor_id, CASE WHEN count(*) FILTER (WHERE status = 'INACTIVE') > 0
+         AND count(*) FILTER (WHERE status = 'ACTIVE') = 0 THEN 'INACTIVE' ELSE 'GOOD' END AS standing
+  FROM vendor_master_loads GROUP BY ALL
+)
+SELECT c.run_date, c.transaction_id, c.vendor_id, c.invoice_id, c.amount, c.rules, c.confirmed, c.dismissed, c.open,
+       CAST(coalesce((SELECT sum(b.n) FROM bills b WHERE b.vendor_id = c.vendor_id AND b.invoice_id = c.invoice_id
+                      AND b.ingested_date = c.run_date), 0) AS BIGINT) AS same_day_rows,
+       (SELECT count(*) FROM bills b WHERE b.vendor_id = c.vendor_id AND b.invoice_id = c.invoice_id
+        AND b.ingested_date < c.run_date) AS earlier_days,
+       CASE WHEN c.vendor_id IS NOT NULL AND c.load IS NOT NULL THEN coalesce(s.standing, 'UNKNOWN') END AS vendor_standing
+FROM cases c LEFT JOIN standings s ON s.loaded_at = c.load AND s.vendor_id = c.vendor_id""")
