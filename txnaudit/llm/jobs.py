@@ -19,6 +19,7 @@ from txnaudit.llm import (
     document_tree,
     licenses,
     line_dedup,
+    mix,
     near_dups,
     neighbours,
     packing,
@@ -108,3 +109,8 @@ def documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vector's cluster among eight."""
     return centroids.cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def corpus_language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every source's languages, before and after documents with bad labels are dropped."""
+    return mix.language_mix(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
