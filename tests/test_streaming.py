@@ -104,3 +104,18 @@ def test_exception_count_stream_equals_batch_counts(spark, data_root, scratch):
     streamed = SJ.read_counts(spark, f"{scratch}/counts")
     batch = S.issue_counts(R.validate(normalize(raw), R.builtin_rules(), vendors, ccs))
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_a_replayed_batch_replaces_itself_and_days_are_read_alone(spark, scratch):
+    stamps = ["2026-01-04", "2026-1-4", " 2026-01-05", "no day", None]
+    rows = spark.createDataFrame([(f"T{k}", stamp) for k, stamp in enumerate(stamps)], "transaction_id string, ingested_date string")
+    batch = rows.select(*(F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_TRANSACTIONS))
+    path = f"{scratch}/landed"
+    for number, part in [(0, batch), (0, batch), (1, batch.where("transaction_id = 'T2'")), (2, batch.limit(0))]:
+        days = SJ._land(part, path, number)
+        assert days == {0: ["2026-01-04", "2026-01-05"], 1: ["2026-01-05"], 2: []}[number]
+    ids = lambda df: sorted(r.transaction_id for r in df.collect())
+    assert ids(SJ.landed_raw(spark, path)) == ["T0", "T1", "T2", "T2", "T3", "T4"]
+    one = SJ.landed_raw(spark, path, ["2026-01-04"])
+    assert ids(one) == ["T0", "T1"] and all("day=2026-01-04" in f for f in one.inputFiles())
+    assert {r.ingested_date for r in SJ.landed_raw(spark, path).collect()} == set(stamps)

@@ -1,13 +1,14 @@
 """Structured Streaming jobs: file-arrival ingest and incremental validation.
 
 Each job uses ``foreachBatch`` with a checkpoint. A micro-batch lands its rows
-in a folder named for its batch id, written in overwrite mode, so a batch
+by day, in folders named for its batch id that it overwrites, so a batch
 replayed after a failure or restart replaces its own output instead of
 adding to it: progress is exactly-once without a transactional table format.
 
 Validation cannot be judged per batch (a later row can turn an earlier row of
 the same day into a duplicate), so each batch recomputes every day it
-touches from all rows landed so far and replaces those days downstream.
+touches from all rows landed so far and replaces those days downstream. It
+lists and reads the folders of these days alone, however long the stream has run.
 """
 
 from __future__ import annotations
@@ -15,8 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
+from txnaudit.functions.typing import safe_date
 from txnaudit.operators import rules as R
 from txnaudit.operators import summary as S
 from txnaudit.operators.normalize import normalize
@@ -30,15 +32,20 @@ VENDOR_DAYS_SCHEMA = "vendor_id string, rule_name string, exceptions bigint, run
 VENDOR_ALERTS_SCHEMA = "vendor_id string, rule_name string, first_day date, alerted_day date, batch bigint"
 
 
-def landed_raw(spark: SparkSession, path: str) -> DataFrame:
-    """All raw rows landed by a streaming job (every batch folder)."""
-    schema = StructType(RAW_TRANSACTIONS.fields + [StructField("batch", LongType())])
-    return spark.read.schema(schema).parquet(path).select(*RAW_COLUMNS)
+def landed_raw(spark: SparkSession, path: str, days: list[str] | None = None) -> DataFrame:
+    """Raw rows landed by a streaming job: all of them, or those of days that have some."""
+    schema = StructType(RAW_TRANSACTIONS.fields + [StructField("day", DateType()), StructField("batch", LongType())])
+    folders = [path] if days is None else [f"{path}/day={d}" for d in days]
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*RAW_COLUMNS)
 
 
-def _land(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.select(*RAW_COLUMNS).write.mode("overwrite").partitionBy("ingested_date")
-     .parquet(f"{path}/batch={batch_id}"))
+def _land(df: DataFrame, path: str, batch_id: int) -> list[str]:
+    """Store a batch's raw rows by typed day, and return these days: a short list (days, not rows)."""
+    landed = Observation()
+    dated = df.select(*RAW_COLUMNS, safe_date("ingested_date").alias("day"), F.lit(batch_id).alias("batch"))
+    (dated.observe(landed, F.collect_set(F.col("day").cast("string")).alias("days"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(path))
+    return sorted(landed.get["days"])
 
 
 def start_landing_ingest(spark: SparkSession, files_glob: str, landing_root: str,
@@ -66,12 +73,6 @@ def start_landing_ingest(spark: SparkSession, files_glob: str, landing_root: str
             .start())
 
 
-def _touched_days(batch: DataFrame) -> list[str]:
-    """The typed days a batch touches: a short list (days, not rows)."""
-    return sorted(str(r[0]) for r in normalize(batch).select("ingested_date").distinct()
-                  .collect())
-
-
 def start_day_validation(spark: SparkSession, raw_stream: DataFrame, wh: Warehouse,
                          vendors: DataFrame, cost_centers: DataFrame,
                          control_rules: DataFrame | None, landed_path: str, checkpoint: str,
@@ -81,10 +82,9 @@ def start_day_validation(spark: SparkSession, raw_stream: DataFrame, wh: Warehou
     (validated rows, exception log and summary replaced for those days)."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        _land(batch, landed_path, batch_id)
-        days = _touched_days(batch)
+        days = _land(batch, landed_path, batch_id)
         if days:
-            validate_run_dates(wh, landed_raw(spark, landed_path), vendors, cost_centers, days,
+            validate_run_dates(wh, landed_raw(spark, landed_path, days), vendors, cost_centers, days,
                                control_rules, threshold)
 
     return (raw_stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
@@ -109,12 +109,10 @@ def start_exception_counts(spark: SparkSession, raw_stream: DataFrame, counts_pa
     those day partitions of the counts table (read with read_counts)."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        _land(batch, landed_path, batch_id)
-        days = _touched_days(batch)
+        days = _land(batch, landed_path, batch_id)
         if not days:
             return
-        typed = normalize(landed_raw(spark, landed_path))
-        typed = typed.where(F.col("ingested_date").isin([F.lit(d).cast("date") for d in days]))
+        typed = normalize(landed_raw(spark, landed_path, days))
         counts = S.issue_counts(R.validate(typed, R.builtin_rules(threshold), vendors,
                                            cost_centers))
         _replace_days(counts.select("rule_name", "severity", "cnt", "run_date"), days, counts_path)
@@ -157,12 +155,10 @@ def start_vendor_alerts(spark: SparkSession, raw_stream: DataFrame, days_path: s
     key = ["vendor_id", "rule_name"]
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        _land(batch, landed_path, batch_id)
-        days = _touched_days(batch)
+        days = _land(batch, landed_path, batch_id)
         if not days:
             return
-        touched = F.col("ingested_date").isin([F.lit(d).cast("date") for d in days])
-        exceptions = R.validate(normalize(landed_raw(spark, landed_path)).where(touched), severe)
+        exceptions = R.validate(normalize(landed_raw(spark, landed_path, days)), severe)
         _replace_days(exceptions.groupBy(*key, "run_date").agg(F.count(F.lit(1)).alias("exceptions")).select(
             *key, "exceptions", "run_date"), days, days_path)
 
@@ -174,10 +170,14 @@ def start_vendor_alerts(spark: SparkSession, raw_stream: DataFrame, days_path: s
         told = read_vendor_alerts(spark, alerts_path).where(F.col("batch") < batch_id)
         new = episodes.join(told, same(episodes, told) & told["alerted_day"].between(
             episodes["first_day"], episodes["last_day"]), "left_anti")
-        (new.select(*key, "first_day", F.col("last_day").alias("alerted_day"))
-         .write.mode("overwrite").parquet(f"{alerts_path}/batch={batch_id}"))
+        add(new.select(*key, "first_day", F.col("last_day").alias("alerted_day"), F.lit(batch_id).alias("batch")))
+
+    def add(alerts: DataFrame) -> None:
+        """Batches without alerts leave no folder."""
+        (alerts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("alerted_day", "batch").parquet(alerts_path))
 
-    spark.createDataFrame([], VENDOR_ALERTS_SCHEMA).drop("batch").write.mode("overwrite").parquet(f"{alerts_path}/batch=-1")
+    add(spark.createDataFrame([], VENDOR_ALERTS_SCHEMA))
     return (raw_stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
             .start())
 
