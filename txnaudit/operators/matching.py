@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from txnaudit.functions.text import name_key
 from txnaudit.operators.components import connected_components
 from txnaudit.schemas import AMOUNT_TYPE
+from txnaudit.session import stored
 
 
 def _deletion_keys(c):
@@ -90,8 +91,8 @@ def exact_median(rows: DataFrame, key: str, value: str,
     A Greenwald-Khanna sketch (mergeable, combined map-side) brackets the two
     middle ranks: its values at 0.5 -/+ 2 / accuracy lie within n / accuracy
     ranks of their targets, so both middle values fall inside the bracket.
-    Rows below the bracket are only counted; only the few rows inside it are
-    ordered, as distinct values with their counts.
+    One further pass counts the rows below the bracket as one, and those inside by
+    value; only these few counts are ordered. ``rows`` is read twice.
     """
     eps = 2.0 / accuracy
     stats = rows.groupBy(key).agg(
@@ -99,21 +100,18 @@ def exact_median(rows: DataFrame, key: str, value: str,
         F.percentile_approx(value, [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy)
         .alias("_b"))
     stats = stats.select(key, "n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
-    tagged = rows.select(key, value).join(stats, key)
-    below = tagged.groupBy(key).agg(F.count_if(F.col(value) < F.col("_lo")).alias("_below"))
-    inside = (tagged.where((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
-              .groupBy(key, value).agg(F.count(F.lit(1)).alias("_c")))
-    w = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding,
-                                                           Window.currentRow)
-    cum = inside.withColumn("_cum", F.sum("_c").over(w)).join(stats.select(key, "n"), key).join(
-        below, key)
-    pos = F.col("_cum") + F.col("_below")
+    known = F.when(F.col(value) >= F.col("_lo"), F.col(value))
+    counts = rows.select(key, value).join(stats, key).where(F.col(value) <= F.col("_hi")).groupBy(
+        key, known.alias("_v")).agg(F.count(F.lit(1)).alias("_c"), F.first("n").alias("n"))
+    w = Window.partitionBy(key).orderBy(F.col("_v").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    cum = counts.withColumn("_cum", F.sum("_c").over(w))
     lo = F.floor((F.col("n") + 1) / 2)
     hi = F.floor(F.col("n") / 2) + 1
     agg = cum.groupBy(key).agg(
         F.first("n").alias("n"),
-        F.min(F.when(pos >= lo, F.col(value))).alias("_m1"),
-        F.min(F.when(pos >= hi, F.col(value))).alias("_m2"))
+        F.min(F.when(F.col("_cum") >= lo, F.col("_v"))).alias("_m1"),
+        F.min(F.when(F.col("_cum") >= hi, F.col("_v"))).alias("_m2"))
     return agg.select(key, "n", ((F.col("_m1") + F.col("_m2")) / 2).alias("median"))
 
 
@@ -121,12 +119,13 @@ def amount_outliers(typed: DataFrame, min_rows: int = 20, k: int = 10) -> DataFr
     """Rows far above their vendor's usual amount: amount > median + k * MAD,
     for vendors with at least ``min_rows`` positive amounts and MAD > 0.
     Median and MAD are exact to all nine decimals (see :func:`exact_median`);
-    for them, amounts above 1e22 count as 1e22."""
-    rows = typed.where(F.col("vendor_id").isNotNull() & (F.col("amount") > 0)).select(
+    for them, amounts above 1e22 count as 1e22. The typed amounts and the medians
+    are stored, as several passes read them."""
+    rows = stored(typed.where(F.col("vendor_id").isNotNull() & (F.col("amount") > 0)).select(
         "ingested_date", "transaction_id", "vendor_id", "amount",
-        F.least("amount", F.lit(EXACT_LIMIT).cast(AMOUNT_TYPE)).cast(EXACT).alias("_exact"))
-    med = exact_median(rows, "vendor_id", "_exact").where(F.col("n") >= min_rows).withColumn(
-        "median", F.col("median").cast(EXACT))
+        F.least("amount", F.lit(EXACT_LIMIT).cast(AMOUNT_TYPE)).cast(EXACT).alias("_exact")), "outlier-amounts")
+    med = stored(exact_median(rows, "vendor_id", "_exact").where(F.col("n") >= min_rows).withColumn(
+        "median", F.col("median").cast(EXACT)), "outlier-medians")
     dev = rows.join(med.select("vendor_id", F.col("median").alias("_m")), "vendor_id").select(
         "vendor_id", F.abs(F.col("_exact") - F.col("_m")).alias("d"))
     mad = exact_median(dev, "vendor_id", "d").select("vendor_id", F.col("median").cast("decimal(34,11)").alias("mad"))
