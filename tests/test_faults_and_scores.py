@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from txnaudit.operators import scoring as SC
 from txnaudit.operators import synthetic as SY
 from txnaudit.plans import queries as Q
-from txnaudit.schemas import RAW_COLUMNS
+from txnaudit.schemas import RAW_COLUMNS, RAW_TRANSACTIONS
+
+REVIEWS = "review_id long, transaction_id string, rule_name string, decision string"
 
 
 def test_inject_faults_rate_partitioning_and_single_column(spark, data_root):
@@ -38,3 +40,22 @@ def test_confirmation_model_auc(spark, data_root):
     assert scored.count() == inp.reviews.count()
     assert scored.where((F.col("p_confirmed") < 0) | (F.col("p_confirmed") > 1)).count() == 0
     assert SC.holdout_auc(scored) >= 0.75
+
+
+def _reviewed_tables(spark, folder):
+    """Thirty unapproved payments (T0 twice), of which reviewers judged every other one."""
+    rows = [(f"T{n}", "2026-01-05", "V1", 9000.0 + n, "CAD", "C1", "G1", f"I{n}", "PENDING", "SAP",
+             "2026-01-05T10:00:00Z", "2026-01-05") for n in [0, *range(30)]]
+    reviews = [(n, f"T{n}", "APPROVAL_REQUIRED", "CONFIRMED" if n % 4 else "DISMISSED") for n in range(0, 30, 2)]
+    for name, data, schema in (
+            ("raw_transactions", rows, RAW_TRANSACTIONS), ("exception_reviews", reviews, REVIEWS),
+            ("vendor_master", [("V1", "One", "ACTIVE")], "vendor_id string, vendor_name string, status string"),
+            ("cost_center_master", [("C1", "One", "ACTIVE")], "cost_center string, department string, status string")):
+        spark.createDataFrame(data, schema).write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_fitting_the_model_does_not_repeat_the_controls(spark, scratch):
+    _reviewed_tables(spark, scratch)
+    _, exceptions, facts, _ = Q._review_model(spark, scratch)
+    read = [*exceptions.inputFiles(), *facts.inputFiles()]
+    assert read and not any("raw_transactions" in f for f in read)

@@ -564,10 +564,14 @@ def vendor_risk_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _review_model(spark: SparkSession, tables_dir: str):
+    """The model with what its features come from. Fitting reads its rows many times, so the controls run and
+    the facts are gathered once, the latter only for transactions that were flagged or reviewed."""
     inp = Inputs(spark, tables_dir)
-    exceptions = inp.exceptions()
-    facts = SC.row_facts(inp.typed, inp.vendors, inp.cost_centers)
-    features = SC.review_features(inp.reviews, exceptions, facts)
+    exceptions = stored(inp.exceptions().select("run_date", "transaction_id", "rule_name"), "exceptions")
+    ids = inp.reviews.select("transaction_id").union(exceptions.select("transaction_id"))
+    facts = stored(SC.row_facts(inp.typed.join(ids, "transaction_id", "left_semi"), inp.vendors, inp.cost_centers),
+                   "transaction-facts")
+    features = stored(SC.review_features(inp.reviews, exceptions, facts), "review-features")
     model = SC.fit(features, new_work_dir(spark, "confirmation-model"))
     return inp, exceptions, facts, model
 
