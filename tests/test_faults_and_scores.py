@@ -59,3 +59,15 @@ def test_fitting_the_model_does_not_repeat_the_controls(spark, scratch):
     _, exceptions, facts, _ = Q._review_model(spark, scratch)
     read = [*exceptions.inputFiles(), *facts.inputFiles()]
     assert read and not any("raw_transactions" in f for f in read)
+
+
+def test_open_exceptions_keep_their_repeats_with_equal_scores(spark, scratch):
+    _reviewed_tables(spark, scratch)
+    scored = Q.exception_priority_scores(spark, scratch)
+    assert not any("raw_transactions" in f for f in scored.inputFiles())
+    rows = scored.collect()
+    # T0 is billed twice, so both rows are also duplicates, which nobody has reviewed
+    assert [r.rule_name for r in rows if r.transaction_id == "T0"] == ["DUPLICATE_INVOICE"] * 2
+    assert len({r.p_confirmed for r in rows if r.transaction_id == "T0"}) == 1
+    assert sorted(r.transaction_id for r in rows if r.rule_name == "APPROVAL_REQUIRED") == sorted(
+        f"T{n}" for n in range(1, 30, 2))

@@ -592,12 +592,9 @@ def exception_priority_scores(spark: SparkSession, tables_dir: str) -> DataFrame
         "transaction_id", "rule_name").distinct()
     open_ex = exceptions.where(F.col("transaction_id").isNotNull()).join(
         decided, ["transaction_id", "rule_name"], "left_anti")
-    pairs = open_ex.select("transaction_id", "rule_name").distinct().withColumn(
-        "decision", F.lit(None).cast("string"))
-    scored = SC.score(model, SC.review_features(pairs, exceptions, facts)).select(
-        "transaction_id", "rule_name", "p_confirmed")
-    out = open_ex.join(scored, ["transaction_id", "rule_name"], "left")
-    return out.select("run_date", "transaction_id", "rule_name", "p_confirmed")
+    undecided = open_ex.withColumn("decision", F.lit(None).cast("string"))
+    return SC.score(model, SC.review_features(undecided, exceptions, facts)).select(
+        "run_date", "transaction_id", "rule_name", "p_confirmed")
 
 
 # ------------------------------------------------------------------ faults and anomalies
