@@ -71,3 +71,18 @@ def test_days_of_raw_are_filtered_in_the_scan(spark, scratch):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "In(ingested_date" in plan.split("PushedFilters")[1]
     assert sorted(r.transaction_id for r in found.collect()) == ["0", "1", "2"]
+
+
+def test_only_candidates_for_recurring_pairs_are_joined(spark, monkeypatch):
+    day = "date'2026-01-05'"
+    rows = spark.range(1000).selectExpr(f"{day} AS ingested_date", "'V1' AS vendor_id", "string(greatest(id, 2)) AS invoice_id")
+    rows = rows.unionByName(spark.sql(f"SELECT {day} AS ingested_date, 'V1' AS vendor_id, string(NULL) AS invoice_id FROM range(2)"))
+    columns = ["ingested_date", "vendor_id", "invoice_id"]
+    marked = R._with_candidates(rows, R.duplicate_groups(rows), columns, "_may")
+    assert 3 <= marked.where("_may").count() < 10
+    # with so few bits, most rows share one with the recurring pair
+    for bits in (R.FILTER_BITS, 2):
+        monkeypatch.setattr(R, "FILTER_BITS", bits)
+        flagged = R.attach_duplicate_flag(rows)
+        assert flagged.count() == 1002
+        assert [r.invoice_id for r in flagged.where(R.DUP_FLAG).collect()] == ["2"] * 3

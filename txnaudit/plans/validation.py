@@ -35,10 +35,10 @@ def write_validated(wh: Warehouse, raw: DataFrame, dates: Iterable | None = None
     (the requested ones, or every day the raw table has)."""
     if dates is not None:
         days = sorted({str(d) for d in dates})
-        typed = normalize(raw_of_dates(raw, days), cluster_by_day=True)
+        typed = normalize(raw_of_dates(raw, days))
         wh.replace_days("validated_transactions", typed, days)
         return days
-    result = wh.replace_days("validated_transactions", normalize(raw, cluster_by_day=True))
+    result = wh.replace_days("validated_transactions", normalize(raw))
     return sorted(result.get("days") or [])
 
 

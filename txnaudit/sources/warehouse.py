@@ -114,7 +114,7 @@ class Warehouse:
             metrics.append(F.collect_set(F.col(part).cast("string")).alias("days"))
         out = _rebalanced(df.select(*[f.name for f in schema.fields]), part,
                           table in DAY_SIZED).observe(obs, *metrics)
-        writer = out.write.mode("append")
+        writer = out.write.option("compression", "zstd").mode("append")
         if part:
             writer = writer.partitionBy(part)
         writer.parquet(self.path(table))
@@ -137,7 +137,7 @@ class Warehouse:
                           table in DAY_SIZED).observe(
             obs, F.count(F.lit(1)).alias("rows"),
             F.collect_set(F.col(part).cast("string")).alias("days"))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (out.write.option("compression", "zstd").mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(part).parquet(self.path(table)))
         result = dict(obs.get)
         written = set(result.get("days") or [])
