@@ -44,7 +44,8 @@ def _land(df: DataFrame, path: str, batch_id: int) -> list[str]:
     landed = Observation()
     dated = df.select(*RAW_COLUMNS, safe_date("ingested_date").alias("day"), F.lit(batch_id).alias("batch"))
     (dated.observe(landed, F.collect_set(F.col("day").cast("string")).alias("days"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
+     .partitionBy("day", "batch").parquet(path))
     return sorted(landed.get["days"])
 
 
