@@ -14,6 +14,7 @@ from txnaudit.plans import pipelines as P
 from txnaudit.plans import query_controls as QC
 from txnaudit.plans import queries as Q
 from txnaudit.plans import repairs
+from txnaudit.schemas import RAW_TRANSACTIONS
 from txnaudit.sources.warehouse import Warehouse
 
 
@@ -100,3 +101,13 @@ def test_repair_finds_damaged_days_and_mends_them(spark, inputs, scratch):
     assert found[days[0]].typed_stored == 0 < found[days[0]].typed_expected
     assert [found[d].summary_ok for d in days] == [True, True, False]
     assert repairs.broken_days(wh, inputs.raw, *masters).count() == 0
+
+
+def test_broken_days_runs_the_controls_once(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    wh.ensure_tables()
+    row = ("T1", "2026-01-05", "V1", -1.0, "CAD", "C1", "G1", "I1", "APPROVED", "SAP", None, "2026-01-05")
+    raw = spark.createDataFrame([row], RAW_TRANSACTIONS)
+    found = repairs.broken_days(wh, raw, wh.read("vendor_master"), wh.read("cost_center_master"))
+    assert any("fresh-exceptions" in f for f in found.inputFiles())
+    assert [(r.typed_expected, r.exceptions_expected, r.summary_ok) for r in found.collect()] == [(1, 3, False)]

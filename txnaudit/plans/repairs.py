@@ -13,7 +13,7 @@ from txnaudit.operators.normalize import normalize
 from txnaudit.plans import pipelines as P
 from txnaudit.plans import validation as V
 from txnaudit.schemas import EXCEPTION_COLUMNS, SUMMARY_COLUMNS, VALIDATED_COLUMNS
-from txnaudit.session import shared_dir
+from txnaudit.session import shared_dir, stored
 from txnaudit.sources.warehouse import Warehouse
 
 MASTER_RULES = {"vendor": R.VALID_VENDOR[0], "cost_center": R.VALID_COST_CENTER[0]}
@@ -67,17 +67,18 @@ def _day_prints(df: DataFrame, day: str, columns: list[str], name: str) -> DataF
 def broken_days(wh: Warehouse, raw: DataFrame, vendors: DataFrame, cost_centers: DataFrame, threshold=5000,
                 control_rules: DataFrame | None = None) -> DataFrame:
     """Days on which a stored table differs from a fresh validation of the raw rows, run times aside."""
-    flagged = R.flag_rows(normalize(raw), V.suite(threshold, control_rules), vendors, cost_centers)
+    typed = normalize(raw)
+    exceptions = stored(R.validate(typed, V.suite(threshold, control_rules), vendors, cost_centers), "fresh-exceptions")
     logged = [c for c in EXCEPTION_COLUMNS if c != "detected_at"]
     facts = F.struct(*[c for c in SUMMARY_COLUMNS if c != "created_at"])
     tables = [
         _day_prints(wh.read("validated_transactions"), "ingested_date", VALIDATED_COLUMNS, "typed_stored"),
-        _day_prints(flagged, "ingested_date", VALIDATED_COLUMNS, "typed_expected"),
+        _day_prints(typed, "ingested_date", VALIDATED_COLUMNS, "typed_expected"),
         _day_prints(wh.read("transaction_exceptions"), "run_date", logged, "exceptions_stored"),
-        _day_prints(R.as_exceptions(flagged), "run_date", logged, "exceptions_expected"),
+        _day_prints(exceptions, "run_date", logged, "exceptions_expected"),
         # a stored row of an empty day stands for the same as no row
         wh.read("daily_validation_summary").where("total_transactions > 0").groupBy("run_date").agg(F.collect_list(facts).alias("summary_stored")),
-        S.summary_from_flags(flagged, R.run_timestamp()).select("run_date", F.array(facts).alias("summary_expected"))]
+        S.daily_summary(typed, exceptions, R.run_timestamp()).select("run_date", F.array(facts).alias("summary_expected"))]
     days = reduce(lambda a, b: a.join(b, "run_date", "full"), tables)
     same = [F.col(f"{t}_stored_print").eqNullSafe(F.col(f"{t}_expected_print")) for t in ("typed", "exceptions")]
     summary_ok = F.col("summary_stored").eqNullSafe(F.col("summary_expected"))
