@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -104,17 +105,25 @@ def vendor_risk_rank(typed: DataFrame, reviews: DataFrame, follow: float = 0.85,
     vendors = stored(vendors, "vendors")
     total, count = vendors.agg(F.sum("confirmed"), F.count(F.lit(1))).first()
     jump = F.col("confirmed") / F.lit(float(total)) if total else F.lit(1.0 / max(count, 1))
-    state = stored(vendors.withColumn("jump", jump).withColumn("score", F.col("jump")), "vendor-scores")
+    state = stored(vendors.withColumn("jump", jump).withColumn("score", F.col("jump")).withColumn(
+        "before", F.lit(None).cast("double")), "vendor-scores")
 
+    # Dealt out once by either end, so that rounds move sums and never the links.
+    parts = int(typed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_vendor = shared.repartition(parts, "vendor_id").persist(StorageLevel.DISK_ONLY)
+    by_code = shared.select("vendor_id", "kind", "code").repartition(parts, "kind", "code").persist(StorageLevel.DISK_ONLY)
     while count:
-        stay = state.agg(F.sum(F.when(F.col("codes") > 0, F.col("score")))).first()[0] or 0.0
-        given = shared.join(state.where("score > 0").select("vendor_id", F.try_divide("score", "codes").alias("part")), "vendor_id")
+        stay, settled = state.agg(F.sum(F.when(F.col("codes") > 0, F.col("score"))), F.every(
+            F.abs(F.col("score") - F.col("before")) <= tolerance * F.col("score"))).first()
+        if settled:
+            break
+        given = by_vendor.join(state.where("score > 0").select("vendor_id", F.try_divide("score", "codes").alias("part")), "vendor_id")
         passed = given.groupBy("kind", "code").agg((F.sum("part") / F.first("vendors")).alias("part"))
-        taken = shared.select("vendor_id", "kind", "code").join(passed, ["kind", "code"]).groupBy("vendor_id").agg(F.sum("part").alias("taken"))
+        taken = by_code.join(passed, ["kind", "code"]).groupBy("vendor_id").agg(F.sum("part").alias("taken"))
         kept = F.coalesce(F.try_divide(F.col("score") * F.col("own"), F.col("codes")), F.lit(0.0))
-        score = F.col("jump") * (1 - follow * stay) + follow * (kept + F.coalesce("taken", F.lit(0.0)))
+        score = F.col("jump") * (1 - follow * (stay or 0.0)) + follow * (kept + F.coalesce("taken", F.lit(0.0)))
         state = stored(state.join(taken, "vendor_id", "left").withColumn("before", F.col("score")).withColumn("score", score).select(
             "vendor_id", "confirmed", "codes", "own", "jump", "before", "score"), "vendor-scores")
-        if not state.where(F.abs(F.col("score") - F.col("before")) > tolerance * F.col("score")).limit(1).count():
-            break
+    by_vendor.unpersist()
+    by_code.unpersist()
     return state.select("vendor_id", "confirmed", "score")
