@@ -5,6 +5,9 @@ import os
 from pyspark.sql import functions as F
 
 from tests.test_landing import HEADER, _line, _write
+from txnaudit.operators import rules as R
+from txnaudit.operators import summary as S
+from txnaudit.operators.normalize import normalize
 from txnaudit.plans import ingest as I
 from txnaudit.plans.validation import validate_run_dates
 from txnaudit.schemas import RAW_TRANSACTIONS
@@ -75,10 +78,6 @@ def test_day_validation_stream_equals_backfill(spark, data_root, scratch):
 
 
 def test_exception_count_stream_equals_batch_counts(spark, data_root, scratch):
-    from txnaudit.operators import rules as R
-    from txnaudit.operators import summary as S
-    from txnaudit.operators.normalize import normalize
-
     folder = os.path.join(data_root, "sf0.001")
     raw = spark.read.parquet(f"{folder}/raw_transactions.parquet").where(
         F.trim("ingested_date").isin("2026-01-04", "2026-1-4", "2026-02-20"))
@@ -119,3 +118,35 @@ def test_a_replayed_batch_replaces_itself_and_days_are_read_alone(spark, scratch
     one = SJ.landed_raw(spark, path, ["2026-01-04"])
     assert ids(one) == ["T0", "T1"] and all("day=2026-01-04" in f for f in one.inputFiles())
     assert {r.ingested_date for r in SJ.landed_raw(spark, path).collect()} == set(stamps)
+
+
+def _raw(spark, rows, columns):
+    """Raw rows with the given text columns; the others are null."""
+    given = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns))
+    return given.select(*(F.col(f.name) if f.name in columns else F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_TRANSACTIONS))
+
+
+def test_a_batch_lands_few_files_however_many_tasks_read_it(spark, scratch):
+    days = [f"2026-01-0{d}" for d in range(1, 7)]
+    rows = [(f"T{k}", days[k % 6]) for k in range(240)]
+    batch = _raw(spark, rows, ["transaction_id", "ingested_date"]).repartition(8)
+    assert SJ._land(batch, f"{scratch}/landed", 0) == days
+    landed = SJ.landed_raw(spark, f"{scratch}/landed")
+    assert len(landed.inputFiles()) == len(days)
+    assert sorted((r.transaction_id, r.ingested_date) for r in landed.collect()) == sorted(rows)
+
+
+def test_counts_by_groups_equal_counts_of_all_exceptions(spark):
+    columns = ["transaction_id", "vendor_id", "invoice_id", "cost_center", "amount", "approval_status", "ingested_date"]
+    rows = [("T1", "V1", "I1", "C1", "10", "APPROVED", "2026-01-01"), ("T2", "V1", "I1", "C1", "-1", None, "2026-1-1"),
+            ("T3", "V1", "I1", "C9", "9000", "PENDING", "2026-01-02"), ("T4", None, "I1", "C1", "x", None, "2026-01-01"),
+            ("T5", None, "I1", "C1", "5", None, "2026-01-01"), ("T6", "V9", None, None, "5000", "", "2026-01-02"),
+            ("T7", "V9", None, None, "5000", None, "2026-01-02"), ("T3", "V1", "I1", "C9", "9000", "PENDING", "2026-01-02"),
+            ("T3", "V1", "I1", "C9", "9000", "PENDING", "2026-01-02"), ("T8", "V1", "I2", "C1", "1", None, "no day")]
+    typed = normalize(_raw(spark, rows, columns))
+    vendors = spark.createDataFrame([("V1",), ("V1",), (None,)], "vendor_id string")
+    ccs = spark.createDataFrame([("C1",)], "cost_center string")
+    whole = S.issue_counts(R.validate(typed, R.builtin_rules(), vendors, ccs))
+    found = SJ._issue_counts(typed, vendors, ccs, 5000).select(*whole.columns)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, whole.collect()))
+    assert {(str(r.run_date), r.cnt) for r in found.where("rule_name = 'DUPLICATE_INVOICE'").collect()} == {("2026-01-01", 2), ("2026-01-02", 3)}

@@ -40,10 +40,13 @@ def landed_raw(spark: SparkSession, path: str, days: list[str] | None = None) ->
 
 
 def _land(df: DataFrame, path: str, batch_id: int) -> list[str]:
-    """Store a batch's raw rows by typed day, and return these days: a short list (days, not rows)."""
+    """Store a batch's raw rows by typed day, and return these days: a short list (days, not rows).
+
+    Rows are brought together by day first, else every task would write a small file for every day.
+    """
     landed = Observation()
     dated = df.select(*RAW_COLUMNS, safe_date("ingested_date").alias("day"), F.lit(batch_id).alias("batch"))
-    (dated.observe(landed, F.collect_set(F.col("day").cast("string")).alias("days"))
+    (dated.hint("rebalance", "day").observe(landed, F.collect_set(F.col("day").cast("string")).alias("days"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
      .partitionBy("day", "batch").parquet(path))
     return sorted(landed.get["days"])
@@ -102,6 +105,16 @@ def _replace_days(counts: DataFrame, days: list[str], path: str) -> None:
         counts.drop("run_date").limit(0).write.mode("overwrite").parquet(f"{path}/run_date={d}")
 
 
+def _issue_counts(typed: DataFrame, vendors: DataFrame, cost_centers: DataFrame, threshold) -> DataFrame:
+    """Exceptions of the built-in controls per day, rule and severity. Copies of an invoice are counted
+    by their groups: a count needn't mark each copy, which would join the rows with the groups."""
+    by_row = [r for r in R.builtin_rules(threshold) if R.DUP_FLAG not in r.needs]
+    counts = S.issue_counts(R.validate(typed, by_row, vendors, cost_centers))
+    name, severity, _ = R.DUPLICATE_INVOICE
+    copies = R.duplicate_groups(typed).groupBy(F.col("ingested_date").alias("run_date")).agg(F.sum("cnt").alias("cnt"))
+    return counts.unionByName(copies.withColumns({"rule_name": F.lit(name), "severity": F.lit(severity)}))
+
+
 def start_exception_counts(spark: SparkSession, raw_stream: DataFrame, counts_path: str,
                            vendors: DataFrame, cost_centers: DataFrame, landed_path: str,
                            checkpoint: str, threshold=5000) -> StreamingQuery:
@@ -114,8 +127,7 @@ def start_exception_counts(spark: SparkSession, raw_stream: DataFrame, counts_pa
         if not days:
             return
         typed = normalize(landed_raw(spark, landed_path, days))
-        counts = S.issue_counts(R.validate(typed, R.builtin_rules(threshold), vendors,
-                                           cost_centers))
+        counts = _issue_counts(typed, vendors, cost_centers, threshold)
         _replace_days(counts.select("rule_name", "severity", "cnt", "run_date"), days, counts_path)
 
     return (raw_stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
