@@ -45,6 +45,22 @@ def test_edit_distance_pairs_match_brute_force(spark):
     assert got == want
 
 
+def test_edit_distance_pairs_of_repeated_characters_and_odd_rows(spark):
+    texts = ["".join(x) for n in range(5) for x in itertools.product("a\U0001d4b3", repeat=n)]
+    rows = [(f"T{k}", "V1", text, 1.0, "2026-01-01") for k, text in enumerate(texts + ["a", None])]
+    rows += [("N1", None, "a", 1.0, "2026-01-01"), ("N2", None, "b", 1.0, "2026-01-01"), ("N3", "", "b", 1.0, "2026-01-01"),
+             ("N4", "V1", "b", 1.0, "no day")]
+    got = M.edit_distance_pairs(_typed(spark, rows)).collect()
+    want = {(a, b, 1 + (a == "a"), 1 + (b == "a")) for a, b in itertools.combinations(sorted(texts), 2) if _lev(a, b) == 1}
+    assert len(got) == len(want) and {(r.invoice_a, r.invoice_b, r.rows_a, r.rows_b) for r in got} == want
+
+
+def test_edit_distance_pairs_deal_out_the_keys_once(spark):
+    plan = M.edit_distance_pairs(_typed(spark, [("T1", "V1", "I1", 1.0, "2026-01-01")]))._jdf.queryExecution().executedPlan().toString()
+    # the spellings, their keys and the pairs found
+    assert plan.count("Exchange hashpartitioning") == 3 and "Join" not in plan
+
+
 def test_vendor_clusters_match_union_find(spark):
     links = [("A", "I1"), ("B", "I1"), ("B", "I2"), ("C", "I2"), ("D", "I3"), ("E", "I3"),
              ("F", "I4"), ("G", "P"), ("H", "P"), ("I", "P")]

invoice_edit_distance_pairs: deal out the spelling keys once

Symptom: over 1.9 million transactions (0.09 GB) the search for one-edit invoice pairs wrote 666 MB of shuffle data and read 1298 MB.
Evidence: each spelling travelled about 14 times with a 64-bit key, and a self-join then read and sorted all of these rows twice and spilled 601 MB.
Fix: only the place of the left-out character travels, as the key can be made again from it. Rows with the same key are paired in one sorted pass, without a join, and pairs are verified before repeats are dropped.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1611 -> 922 s, shuffle 8.98 -> 7.12 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 51 -> 32 s, peak JVM execution memory of a task 336 -> 201 MB; at 6 GB of input CPU 10717 -> 5550 s, shuffle 54.04 -> 43.11 GB, spill 87.50 -> 52.30 GB, read 0.99 -> 0.99 GB, longest task 144 -> 80 s, peak JVM execution memory of a task 1812 -> 1040 MB; with hot keys, at 1 GB of input CPU 1567 -> 925 s, shuffle 8.97 -> 7.12 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 43 -> 31 s, peak JVM execution memory of a task 336 -> 201 MB.

@@ -18,32 +18,28 @@ from txnaudit.schemas import AMOUNT_TYPE
 from txnaudit.session import stored
 
 
-def _deletion_keys(c):
-    """The string itself and each string with one character (code point) removed."""
-    n = F.length(c)
-    dels = F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda i: F.concat(
-        c.substr(F.lit(1), i - 1), c.substr(i + 1, n)))
-    return F.array_distinct(F.concat(F.array(c), F.when(n > 0, dels).otherwise(F.array())))
-
-
 def edit_distance_pairs(typed: DataFrame) -> DataFrame:
-    """Same-day invoice spellings of one vendor at edit distance exactly 1."""
+    """Same-day invoice spellings of one vendor at edit distance exactly 1.
+
+    Each spelling is dealt out once by every key. Only the place of the character left out
+    travels with it, as the key can be made again from that.
+    """
     spellings = (typed.where(F.col("vendor_id").isNotNull() & F.col("invoice_id").isNotNull())
                  .groupBy(F.col("ingested_date").alias("run_date"), "vendor_id", "invoice_id")
                  .agg(F.count(F.lit(1)).alias("rows")))
-    keyed = spellings.select("run_date", "vendor_id", "invoice_id", "rows",
-                             F.explode(F.transform(
-                                 _deletion_keys(F.col("invoice_id")), lambda k: F.xxhash64(k))).alias("key"))
-    a = keyed.select("run_date", "vendor_id", "key", F.col("invoice_id").alias("invoice_a"),
-                     F.col("rows").alias("rows_a"))
-    b = keyed.select("run_date", "vendor_id", "key", F.col("invoice_id").alias("invoice_b"),
-                     F.col("rows").alias("rows_b"))
-    cand = a.join(b, ["run_date", "vendor_id", "key"]).where(
-        F.col("invoice_a") < F.col("invoice_b"))
-    pairs = cand.select("run_date", "vendor_id", "invoice_a", "invoice_b", "rows_a",
-                        "rows_b").dropDuplicates(["run_date", "vendor_id", "invoice_a",
-                                                  "invoice_b"])
-    return pairs.where(F.levenshtein("invoice_a", "invoice_b", 1) == 1)
+    invoice, place = F.col("invoice_id"), F.col("place")
+    # place 0 leaves out nothing; in a run of equal characters each place gives the same key, so the last one does
+    places = spellings.withColumn("place", F.explode(F.sequence(F.lit(0), F.length(invoice)))).where(
+        (place == 0) | (invoice.substr(place, F.lit(1)) != invoice.substr(place + 1, F.lit(1))))
+    key = F.xxhash64("run_date", "vendor_id", F.overlay(invoice, F.lit(""), place, F.lit(1)))
+    keyed = places.repartition(key).select(
+        "run_date", "vendor_id", key.alias("key"), F.struct("invoice_id", "rows").alias("a"))
+    later = Window.partitionBy("key", "run_date", "vendor_id").orderBy("a").rowsBetween(1, Window.unboundedFollowing)
+    pairs = keyed.withColumn("others", F.collect_list("a").over(later)).withColumn("b", F.explode("others")).select(
+        "run_date", "vendor_id", F.col("a.invoice_id").alias("invoice_a"), F.col("b.invoice_id").alias("invoice_b"),
+        F.col("a.rows").alias("rows_a"), F.col("b.rows").alias("rows_b"))
+    return pairs.where(F.levenshtein("invoice_a", "invoice_b", 1) == 1).dropDuplicates(
+        ["run_date", "vendor_id", "invoice_a", "invoice_b"])
 
 
 def vendor_clusters(typed: DataFrame, max_vendors: int = 20) -> DataFrame:
