@@ -111,3 +111,18 @@ def test_broken_days_runs_the_controls_once(spark, scratch):
     found = repairs.broken_days(wh, raw, wh.read("vendor_master"), wh.read("cost_center_master"))
     assert any("fresh-exceptions" in f for f in found.inputFiles())
     assert [(r.typed_expected, r.exceptions_expected, r.summary_ok) for r in found.collect()] == [(1, 3, False)]
+
+
+def test_broken_days_compares_stored_results_alone(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/tables")
+    wh.ensure_tables()
+    rows = [(t, None, "V1", -1.0, "CAD", "C1", "G1", "I1", None, "SAP", None, day) for t, day in
+            [("T1", "2026-01-05"), ("T1", "2026-1-5"), (None, " 2026-01-06"), ("T2", "no day"), ("T3", None)]]
+    spark.createDataFrame(rows, RAW_TRANSACTIONS).write.parquet(f"{scratch}/raw")
+    raw, masters = spark.read.parquet(f"{scratch}/raw"), (wh.read("vendor_master"), wh.read("cost_center_master"))
+    found = repairs.broken_days(wh, raw, *masters)
+    # the rows were typed, counted and judged before: what is left compares stored results
+    assert not any(f"{scratch}/raw" in f for f in found.inputFiles())
+    assert sorted((str(r.run_date), r.typed_stored, r.typed_expected) for r in found.collect()) == [("2026-01-05", 0, 2), ("2026-01-06", 0, 1)]
+    P.run_validation(wh, raw, *masters, None, None)
+    assert repairs.broken_days(wh, raw, *masters).count() == 0

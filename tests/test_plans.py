@@ -86,3 +86,12 @@ def test_only_candidates_for_recurring_pairs_are_joined(spark, monkeypatch):
         flagged = R.attach_duplicate_flag(rows)
         assert flagged.count() == 1002
         assert [r.invoice_id for r in flagged.where(R.DUP_FLAG).collect()] == ["2"] * 3
+
+
+def test_recurring_pairs_are_counted_once(spark):
+    day = "date'2026-01-05'"
+    rows = spark.range(1000).selectExpr(f"{day} AS ingested_date", "if(id = 5, NULL, 'V1') AS vendor_id", "string(greatest(id, 2)) AS invoice_id")
+    flagged = R.attach_duplicate_flag(rows)
+    assert sum(r[R.DUP_FLAG] for r in flagged.collect()) == 3
+    ran = _plan(flagged).split("Initial Plan")[0]
+    assert "isFinalPlan=true" in ran and ran.count("partial_count(1)") == 1

@@ -69,16 +69,18 @@ def broken_days(wh: Warehouse, raw: DataFrame, vendors: DataFrame, cost_centers:
     """Days on which a stored table differs from a fresh validation of the raw rows, run times aside."""
     typed = normalize(raw)
     exceptions = stored(R.validate(typed, V.suite(threshold, control_rules), vendors, cost_centers), "fresh-exceptions")
+    fresh = stored(_day_prints(typed, "ingested_date", VALIDATED_COLUMNS, "typed_expected"), "fresh-days")
+    totals = fresh.select("run_date", F.col("typed_expected").alias("total_transactions"))
     logged = [c for c in EXCEPTION_COLUMNS if c != "detected_at"]
     facts = F.struct(*[c for c in SUMMARY_COLUMNS if c != "created_at"])
     tables = [
         _day_prints(wh.read("validated_transactions"), "ingested_date", VALIDATED_COLUMNS, "typed_stored"),
-        _day_prints(typed, "ingested_date", VALIDATED_COLUMNS, "typed_expected"),
+        fresh,
         _day_prints(wh.read("transaction_exceptions"), "run_date", logged, "exceptions_stored"),
         _day_prints(exceptions, "run_date", logged, "exceptions_expected"),
         # a stored row of an empty day stands for the same as no row
         wh.read("daily_validation_summary").where("total_transactions > 0").groupBy("run_date").agg(F.collect_list(facts).alias("summary_stored")),
-        S.daily_summary(typed, exceptions, R.run_timestamp()).select("run_date", F.array(facts).alias("summary_expected"))]
+        S.daily_summary(typed, exceptions, R.run_timestamp(), totals=totals).select("run_date", F.array(facts).alias("summary_expected"))]
     days = reduce(lambda a, b: a.join(b, "run_date", "full"), tables)
     same = [F.col(f"{t}_stored_print").eqNullSafe(F.col(f"{t}_expected_print")) for t in ("typed", "exceptions")]
     summary_ok = F.col("summary_stored").eqNullSafe(F.col("summary_expected"))
