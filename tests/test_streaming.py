@@ -9,6 +9,7 @@ from txnaudit.operators import rules as R
 from txnaudit.operators import summary as S
 from txnaudit.operators.normalize import normalize
 from txnaudit.plans import ingest as I
+from txnaudit.plans import validation as V
 from txnaudit.plans.validation import validate_run_dates
 from txnaudit.schemas import RAW_TRANSACTIONS
 from txnaudit.sources.warehouse import Warehouse
@@ -77,6 +78,26 @@ def test_day_validation_stream_equals_backfill(spark, data_root, scratch):
         sorted(map(str, whole.drop("created_at").collect()))
 
 
+def test_a_batch_validates_its_days_without_searching_for_them(spark, scratch, monkeypatch):
+    columns = ["transaction_id", "vendor_id", "invoice_id", "ingested_date"]
+    batches = [[("T1", "V1", "I1", "2026-01-04"), ("T2", "V1", "I2", "2026-01-05"), (None, None, None, "2026-01-05")],
+               [("T3", "V1", "I1", " 2026-1-4"), ("T3", "V1", "I1", " 2026-1-4"), ("T4", "V1", "I2", "no day"), ("T5", None, "I2", None)]]
+    searched = []
+    monkeypatch.setattr(V, "raw_of_dates", lambda raw, days, search=V.raw_of_dates: searched.append(days) or search(raw, days))
+    wh = Warehouse(spark, f"{scratch}/stream")
+    wh.ensure_tables()
+    os.makedirs(f"{scratch}/watch")
+    stream = spark.readStream.schema(RAW_TRANSACTIONS).parquet(f"{scratch}/watch/*")
+    q = SJ.start_day_validation(spark, stream, wh, wh.read("vendor_master"), wh.read("cost_center_master"), None,
+                                f"{scratch}/landed", f"{scratch}/ck")
+    for k, rows in enumerate(batches):
+        _raw(spark, rows, columns).coalesce(1).write.parquet(f"{scratch}/watch/p{k}")
+        q.processAllAvailable()
+    q.stop()
+    summary = {str(r.run_date): (r.total_transactions, r.high_severity_count) for r in wh.read("daily_validation_summary").collect()}
+    assert summary == {"2026-01-04": (3, 3), "2026-01-05": (2, 0)} and not searched
+
+
 def test_exception_count_stream_equals_batch_counts(spark, data_root, scratch):
     folder = os.path.join(data_root, "sf0.001")
     raw = spark.read.parquet(f"{folder}/raw_transactions.parquet").where(

@@ -88,8 +88,9 @@ def start_day_validation(spark: SparkSession, raw_stream: DataFrame, wh: Warehou
     def run(batch: DataFrame, batch_id: int) -> None:
         days = _land(batch, landed_path, batch_id)
         if days:
-            validate_run_dates(wh, landed_raw(spark, landed_path, days), vendors, cost_centers, days,
-                               control_rules, threshold)
+            # their folders hold no other days, so all that is landed there is validated, without looking for its days
+            validate_run_dates(wh, landed_raw(spark, landed_path, days), vendors, cost_centers,
+                               control_rules=control_rules, threshold=threshold)
 
     return (raw_stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
             .start())
